@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 # Hidden columns recording where a row sits in its source: file path and
 # 0-based row number inside that file.  "First row" rules order by them.
@@ -37,3 +38,15 @@ def read_with_position(spark: SparkSession, data_dir: str, name: str) -> DataFra
 
 def drop_position(df: DataFrame) -> DataFrame:
     return df.drop(*POSITION_COLUMNS)
+
+
+# Raw order lines as delivered: ids, dates and amounts as text.
+ORDER_LINE_SCHEMA = StructType(
+    [StructField("row_id", LongType())]
+    + [
+        StructField(c, StringType())
+        for c in ("order_id", "order_date", "ship_date", "ship_mode", "customer_id",
+                  "product_id", "quantity", "price", "discount", "profit")
+    ]
+    + [StructField("loaded_at", TimestampType()), StructField("source_file", StringType())]
+)
