@@ -1,0 +1,67 @@
+"""Keyed merges into Parquet tables without rewriting untouched data.
+
+Spark's built-in Parquet tables cannot update rows in place, so a stored
+table is partitioned by a column the changes carry (a key-hash bucket, an
+hour, a day), and a merge rewrites only the partitions that the incoming
+changes touch, with dynamic partition overwrite.  Deleted keys are kept as
+tombstones (``_deleted``) so that a partition whose last row is deleted is
+still rewritten; readers filter them out with :func:`live_rows`.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+DELETED = "_deleted"
+
+
+def key_bucket(keys: Sequence[str], buckets: int):
+    """A stable bucket number from the key columns."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets))
+
+
+def merge_partitions(
+    spark: SparkSession,
+    target_dir: str,
+    changes: DataFrame,
+    keys: Sequence[str],
+    partition: str,
+) -> None:
+    """Upsert ``changes`` into the table at ``target_dir``.
+
+    ``changes`` holds the new full version of each changed key, a ``_deleted``
+    flag, and the ``partition`` column.  Stored rows of the touched partitions
+    whose key is not changed are kept; changed keys take the new version.
+    Applying the same changes twice gives the same table.
+    """
+    if DELETED not in changes.columns:
+        changes = changes.withColumn(DELETED, F.lit(False))
+    try:
+        stored = spark.read.parquet(target_dir)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+            raise
+        stored = None
+    if stored is None:
+        merged = changes
+    else:
+        touched = changes.select(partition).distinct()
+        current = stored.join(touched, partition, "left_semi").select(*changes.columns)
+        kept = current.join(changes.select(*keys), list(keys), "left_anti")
+        # The merged rows come from the partitions about to be replaced, so
+        # they are materialised first.
+        merged = kept.unionByName(changes).checkpoint(eager=True)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition)
+        .parquet(target_dir)
+    )
+
+
+def live_rows(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The current rows of a merged table, tombstones removed."""
+    return spark.read.parquet(target_dir).where(~F.col(DELETED)).drop(DELETED)
