@@ -22,15 +22,14 @@ SPACE_AND_TAB = " \t"
 WHITE_SPACE = " \t\n\r\f\u000b"
 
 
-def _char_class(chars: str) -> str:
-    return "[" + "".join("\\u%04x" % ord(c) for c in chars) + "]"
+# A plain numeral whose value is whole: no fraction, or only zeros after the point.
+WHOLE_NUMERAL = r"^-?[0-9]+(\.0+)?$"
 
 
 def strip_edges(col: Column | str, chars: str = SPACE_AND_TAB) -> Column:
     """Remove any of ``chars`` from both ends of a text column."""
-    cls = _char_class(chars)
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, f"^{cls}+|{cls}+$", "")
+    return F.btrim(c, F.lit(chars))
 
 
 def is_plain_numeral(col: Column | str, chars: str = SPACE_AND_TAB) -> Column:
@@ -58,8 +57,8 @@ def parse_whole_int(col: Column | str, chars: str = SPACE_AND_TAB) -> Column:
 
     Fractions, words, empty text and values outside the int range give null.
     """
-    d = parse_decimal(col, scale=18, precision=38, chars=chars)
-    return F.when(d == F.floor(d), d.try_cast("int"))
+    s = strip_edges(col, chars)
+    return F.when(s.rlike(WHOLE_NUMERAL), F.substring_index(s, ".", 1).try_cast("int"))
 
 
 def round_half_up(col: Column | str, scale: int, precision: int = 18) -> Column:

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.session import materialize
+
 
 def connected_components(edges: DataFrame, node: str = "node", key: str = "key", max_rounds: int = 100) -> DataFrame:
     """(node, component) where component is the smallest node of its group.
@@ -21,15 +23,14 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
     ``edges`` holds one row per (node, key) link; nodes without any key must
     be added by the caller as singleton groups.
     """
-    links = edges.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct().checkpoint(eager=True)
-    labels = links.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
+    links = materialize(edges.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct())
+    labels = materialize(links.select("node").distinct().withColumn("label", F.col("node")))
     for _ in range(max_rounds):
         per_key = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
         reached = links.join(per_key, "key").groupBy("node").agg(F.min("key_label").alias("reached"))
-        new = (
+        new = materialize(
             labels.join(reached, "node", "left")
             .select("node", F.least("label", F.coalesce("reached", "label")).alias("label"))
-            .checkpoint(eager=True)
         )
         changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(
             F.col("label") != F.col("old")

@@ -2,17 +2,17 @@
 
 "First" is always defined by an ordering the caller gives, never by the
 physical layout, so the result does not depend on partitioning.  Both
-operators are aggregations (``min_by`` / ``max_by`` over an ordering struct),
-which Spark pre-aggregates on the map side: a key holding a third of all rows
-is reduced inside each map task before the shuffle, so no task ever receives
-the hot group whole.
+operators reduce each key inside every map task before the shuffle -- a
+partial window group limit for :func:`keep_first`, partial aggregation of
+``min_by`` / ``max_by`` over an ordering struct for :func:`merge_by_rules` --
+so a key holding a third of all rows never reaches one task whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -33,16 +33,28 @@ def _orderable(df: DataFrame, name: str) -> bool:
     return not isinstance(df.schema[name].dataType, MapType)
 
 
-def _ordering(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> Column:
-    """Struct of the caller's order columns, then every other orderable column
-    as a tie-break, so that the first row is fully determined."""
+def _order_columns(
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[str], unique_order: bool = False
+) -> list[str]:
+    """The caller's order columns, then every other orderable column as a
+    tie-break, so that the first row is fully determined.  When the caller's
+    order already tells rows apart (``unique_order``), or ties only occur
+    between identical rows, the tie-break is left out."""
+    if unique_order and order_by:
+        return list(order_by)
     rest = [
         c
         for c in df.columns
         if c not in keys and c not in order_by and _orderable(df, c)
         and not isinstance(df.schema[c].dataType, ArrayType)
     ]
-    cols = list(order_by) + rest
+    return list(order_by) + rest
+
+
+def _ordering(
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[str], unique_order: bool = False
+) -> Column:
+    cols = _order_columns(df, keys, order_by, unique_order)
     return F.struct(*[F.col(_q(c)).alias(f"o{i}") for i, c in enumerate(cols)])
 
 
@@ -56,31 +68,34 @@ def _check_keys(df: DataFrame, keys: Sequence[str]) -> list[str]:
     return keys
 
 
+_RANK = "__first_rank"
+
+
 def keep_first(
     df: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[str] = (),
     drop: Sequence[str] = (),
+    unique_order: bool = False,
 ) -> DataFrame:
     """One row per key value: the whole first row by ``order_by``.
 
     Keys may be composite; null key values form one group.  Remaining ties
-    are broken on the other columns.  Columns listed in ``drop`` (typically
+    are broken on the other columns, unless ``unique_order`` says rows that
+    tie on ``order_by`` are identical.  Columns listed in ``drop`` (typically
     the ordering's helper columns) are removed from the result; the others
     keep their order and types.
+
+    Planned as ``row_number() == 1`` over the key: Spark keeps only the first
+    row per key inside each map task (a partial window group limit) before
+    the shuffle, so a hot key sends at most one row per task.
     """
     keys = _check_keys(df, keys)
-    others = [c for c in df.columns if c not in keys]
-    first = F.min_by(
-        F.struct(*[F.col(_q(c)) for c in others]), _ordering(df, keys, order_by)
-    ).alias("_first")
-    out = df.groupBy(*[F.col(_q(k)) for k in keys]).agg(first)
-    cols = [
-        F.col(_q(c)) if c in keys else F.col("_first").getField(c).alias(c)
-        for c in df.columns
-        if c not in drop
-    ]
-    return out.select(*cols)
+    cols = _order_columns(df, keys, order_by, unique_order)
+    order = [F.col(_q(c)).asc_nulls_first() for c in cols] or [F.lit(0)]
+    w = Window.partitionBy(*[F.col(_q(k)) for k in keys]).orderBy(*order)
+    ranked = df.withColumn(_RANK, F.row_number().over(w))
+    return ranked.where(F.col(_RANK) == 1).drop(_RANK, *drop)
 
 
 RULES = ("first", "last", "max", "min", "sum", "avg", "count")
@@ -95,6 +110,7 @@ def merge_by_rules(
     sum_scale: int = 4,
     avg_scale: int = 6,
     numeral_chars: str = WHITE_SPACE,
+    unique_order: bool = False,
 ) -> DataFrame:
     """One row per key, each other column reduced by its rule.
 
@@ -109,7 +125,7 @@ def merge_by_rules(
     """
     keys = _check_keys(df, keys)
     if not rules:
-        return keep_first(df, keys, order_by, drop)
+        return keep_first(df, keys, order_by, drop, unique_order)
     bad_rules = {c: r for c, r in rules.items() if r not in RULES}
     if bad_rules:
         raise ValueError(f"unknown rules: {bad_rules}")
@@ -117,7 +133,7 @@ def merge_by_rules(
     if bad_cols:
         raise ValueError(f"rules name unknown or key columns: {bad_cols}")
 
-    ordering = _ordering(df, keys, order_by)
+    ordering = _ordering(df, keys, order_by, unique_order)
     aggs = []
     for c in df.columns:
         if c in keys or c in drop:

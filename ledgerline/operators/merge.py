@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.session import materialize
+
 DELETED = "_deleted"
 
 
@@ -53,7 +55,7 @@ def merge_partitions(
         kept = current.join(changes.select(*keys), list(keys), "left_anti")
         # The merged rows come from the partitions about to be replaced, so
         # they are materialised first.
-        merged = kept.unionByName(changes).checkpoint(eager=True)
+        merged = materialize(kept.unionByName(changes))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -126,7 +126,7 @@ def order_year_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_keep_first_at(spark: SparkSession, data_dir: str, keys=("customer_id",)) -> DataFrame:
     rows = read_with_position(spark, data_dir, "customer_rows")
-    return keep_first(rows, list(keys), order_by=POSITION_COLUMNS, drop=POSITION_COLUMNS)
+    return keep_first(rows, list(keys), order_by=POSITION_COLUMNS, drop=POSITION_COLUMNS, unique_order=True)
 
 
 # Rules of the order line merge: how each column is reduced per row_id.
@@ -145,5 +145,5 @@ def merge_duplicates_at(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_table(spark, data_dir, "order_lines")
     return merge_by_rules(
         rows, ["row_id"], ORDER_LINE_MERGE_RULES, order_by=["loaded_at", "source_file"],
-        sum_scale=4, avg_scale=6,
+        sum_scale=4, avg_scale=6, unique_order=True,
     )

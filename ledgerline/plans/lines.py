@@ -24,12 +24,11 @@ from pyspark.sql.types import DecimalType
 from ledgerline.plans.retail import (
     MONEY,
     attach_dimensions,
-    clean_customers,
     clean_order_lines,
-    clean_products,
+    dimension_inputs,
     label_unknowns,
 )
-from ledgerline.sources.tables import read_table, read_with_position
+from ledgerline.sources.tables import read_table
 
 RATIO = DecimalType(10, 4)
 
@@ -52,8 +51,9 @@ def enrich_order_lines(lines: DataFrame, customers: DataFrame, products: DataFra
 
 def enriched_lines_at(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = clean_order_lines(read_table(spark, data_dir, "order_lines"))
-    customers = clean_customers(read_with_position(spark, data_dir, "customer_rows"))
-    products = clean_products(read_with_position(spark, data_dir, "product_rows"))
+    customers, products = dimension_inputs(
+        spark, data_dir, customer_columns=("customer_name", "country", "segment")
+    )
     return enrich_order_lines(lines, customers, products)
 
 
@@ -323,6 +323,41 @@ def namesake_customers(customers: DataFrame) -> DataFrame:
     )
 
 
+def category_mix_by_segment(enriched: DataFrame) -> DataFrame:
+    """What each customer segment buys: per (year, segment, category) the
+    lines, quantity and profit, and the category's share of the segment's
+    yearly profit."""
+    per = (
+        enriched.where(F.col("order_date").isNotNull())
+        .groupBy(F.year("order_date").alias("year"), "segment", "category")
+        .agg(
+            F.count(F.lit(1)).alias("line_count"),
+            F.sum("quantity").cast("bigint").alias("total_quantity"),
+            money_sum_or_zero("profit").alias("total_profit"),
+        )
+    )
+    seg_total = F.sum("total_profit").over(Window.partitionBy("year", "segment"))
+    return per.withColumn("profit_share", ratio(F.col("total_profit"), seg_total))
+
+
+def customer_churn_flags(enriched: DataFrame, as_of: datetime.date = REFERENCE_DATE, factor: float = 2.0) -> DataFrame:
+    """Customers with two or more orders whose last order is older, as of
+    ``as_of``, than ``factor`` times their own average gap between orders."""
+    gaps = repeat_purchase_gaps(enriched)
+    last = (
+        enriched.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.max("order_date").alias("last_order_date"))
+    )
+    out = gaps.join(last, "customer_id").withColumn(
+        "days_since_last", F.datediff(F.lit(as_of), F.col("last_order_date"))
+    )
+    return out.select(
+        "customer_id", "order_count", "last_order_date", "days_since_last", "avg_gap_days",
+        (F.col("days_since_last") > F.col("avg_gap_days") * F.lit(factor)).alias("at_risk"),
+    )
+
+
 # ---------------------------------------------------------------- geography, segments
 
 def profit_by_country(enriched: DataFrame) -> DataFrame:
@@ -539,7 +574,8 @@ def repeat_purchase_gaps_at(spark, data_dir):
 
 
 def namesake_customers_at(spark, data_dir):
-    return namesake_customers(clean_customers(read_with_position(spark, data_dir, "customer_rows")))
+    customers, _ = dimension_inputs(spark, data_dir, customer_columns=("customer_name",))
+    return namesake_customers(customers)
 
 
 def profit_by_country_at(spark, data_dir):
@@ -580,3 +616,11 @@ def approx_profit_quantiles_by_category_at(spark, data_dir):
 
 def approx_top_products_at(spark, data_dir):
     return top_products_by_lines(read_table(spark, data_dir, "order_lines"))
+
+
+def category_mix_by_segment_at(spark, data_dir):
+    return category_mix_by_segment(enriched_lines_at(spark, data_dir))
+
+
+def customer_churn_flags_at(spark, data_dir):
+    return customer_churn_flags(enriched_lines_at(spark, data_dir))

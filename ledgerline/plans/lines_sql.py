@@ -194,3 +194,26 @@ SELECT day, revenue,
        {_money('round(sum(revenue) OVER w / count(*) OVER w, 2)')} AS avg_7d
 FROM f WINDOW w AS (ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
 """
+
+CATEGORY_MIX_BY_SEGMENT_SQL = f"""{_E},
+g AS (SELECT CAST(year(order_date) AS INTEGER) AS year, segment, category, count(*) AS line_count,
+             CAST(sum(quantity) AS BIGINT) AS total_quantity,
+             {_money('coalesce(sum(profit), 0)')} AS total_profit
+      FROM e WHERE order_date IS NOT NULL GROUP BY 1, 2, 3)
+SELECT *, CASE WHEN sum(total_profit) OVER (PARTITION BY year, segment) <> 0 THEN
+         CAST(round(total_profit::DECIMAL(38,18)
+                    / sum(total_profit) OVER (PARTITION BY year, segment), 4) AS DECIMAL(10,4)) END
+         AS profit_share
+FROM g
+"""
+
+CUSTOMER_CHURN_FLAGS_SQL = f"""
+WITH g AS ({REPEAT_PURCHASE_GAPS_SQL}),
+e AS ({ENRICH_ORDER_LINES_SQL}),
+l AS (SELECT customer_id, max(order_date) AS last_order_date FROM e
+      WHERE customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY 1)
+SELECT g.customer_id, g.order_count, l.last_order_date,
+       CAST(DATE '2025-01-01' - l.last_order_date AS INTEGER) AS days_since_last, g.avg_gap_days,
+       (DATE '2025-01-01' - l.last_order_date) > g.avg_gap_days * 2 AS at_risk
+FROM g JOIN l USING (customer_id)
+"""

@@ -11,7 +11,7 @@ from ledgerline.functions.dates import parse_day_month_year, utc_date
 from ledgerline.functions.numbers import parse_decimal, parse_whole_int
 from ledgerline.plans import feeds
 from ledgerline.operators.shaping import trim_text_columns
-from ledgerline.session import new_work_dir
+from ledgerline.session import materialize, new_work_dir
 from ledgerline.sources.catalog import append_table, create_database, read_catalog_table
 from ledgerline.sources.tables import read_table
 
@@ -41,7 +41,7 @@ def upsert_latest(spark: SparkSession, target_dir: str, batch: DataFrame, bucket
         stored = spark.read.parquet(target_dir)
         touched = staged.select(BUCKET).distinct()
         current = stored.join(touched, BUCKET, "left_semi").select(*staged.columns)
-        merged = latest_versions(current.unionByName(staged)).checkpoint(eager=True)
+        merged = materialize(latest_versions(current.unionByName(staged)))
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
             raise

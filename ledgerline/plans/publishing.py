@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerline.plans import retail
 from ledgerline.plans.lines import enriched_lines_at
 from ledgerline.plans.stages import fresh_database
-from ledgerline.session import new_work_dir
+from ledgerline.session import materialize, new_work_dir
 from ledgerline.sources.catalog import append_table, create_database, read_catalog_table, save_table
 from ledgerline.sources.tables import read_table
 
@@ -77,7 +77,7 @@ def profit_reconciliation(aggregates: DataFrame) -> DataFrame:
     The aggregates are checkpointed once (cutting their lineage) so the four
     reports re-sum stored rows instead of recomputing the star join.
     """
-    agg = aggregates.checkpoint(eager=True)
+    agg = materialize(aggregates)
     frames = {"profit_aggregates": agg, **{n: f(agg) for n, f in REPORTS.items()}}
     parts = [
         df.agg(F.sum("total_profit").cast("decimal(18,2)").alias("grand_total"),
@@ -87,10 +87,10 @@ def profit_reconciliation(aggregates: DataFrame) -> DataFrame:
     ]
     totals = reduce(DataFrame.unionByName, parts)
     base = agg.select(F.sum("total_profit").cast("decimal(18,2)")).scalar()
-    out = totals.select(
+    out = materialize(totals.select(
         "report", "grand_total", "group_count",
         F.col("grand_total").eqNullSafe(base).alias("matches"),
-    ).checkpoint(eager=True)
+    ))
     bad = [r.report for r in out.where(~F.col("matches")).select("report").collect()]
     if bad:
         raise ReconciliationError(f"reports do not add up to the profit aggregates: {bad}")

@@ -80,7 +80,8 @@ def clean_orders(order_lines: DataFrame, key: str = "order_id", on_error: str =
     """
     trimmed = trim_text_columns(order_lines.select(*ORDER_COLUMNS))
     order = ["row_id", "loaded_at", "source_file"] if key != "row_id" else ["loaded_at", "source_file"]
-    first = keep_first(trimmed, [key], order_by=order)
+    # Rows tying on (row_id, loaded_at, source_file) are copies of one line.
+    first = keep_first(trimmed, [key], order_by=order, unique_order=True)
     return parse_order_fields(first, on_error).select(*ORDER_COLUMNS)
 
 
@@ -105,25 +106,30 @@ def clean_products(product_rows: DataFrame) -> DataFrame:
     lowest position, files by sorted path.
     """
     rows = extract_view(product_rows)
+    rules = {"price_per_product": "avg"} if "price_per_product" in rows.columns else {}
     merged = merge_by_rules(
         rows,
         ["product_id"],
-        {"price_per_product": "avg"},
+        rules,
         order_by=POSITION_COLUMNS,
         drop=POSITION_COLUMNS,
         avg_scale=6,
         numeral_chars=SPACE_AND_TAB,
+        unique_order=True,
     )
-    return merged.withColumn("price_per_product", F.col("price_per_product").cast(UNIT_PRICE))
+    if rules:
+        merged = merged.withColumn("price_per_product", F.col("price_per_product").cast(UNIT_PRICE))
+    return merged
 
 
 def clean_customers(customer_rows: DataFrame) -> DataFrame:
     """The first workbook row per customer id, with name and phone cleaned."""
     rows = extract_view(customer_rows)
-    first = keep_first(rows, ["customer_id"], order_by=POSITION_COLUMNS, drop=POSITION_COLUMNS)
-    return first.withColumns(
-        {"customer_name": clean_name("customer_name"), "phone": clean_phone("phone")}
+    first = keep_first(
+        rows, ["customer_id"], order_by=POSITION_COLUMNS, drop=POSITION_COLUMNS, unique_order=True
     )
+    cleaners = {"customer_name": clean_name, "phone": clean_phone}
+    return first.withColumns({c: f(c) for c, f in cleaners.items() if c in first.columns})
 
 
 def customer_dimension(customers: DataFrame) -> DataFrame:
@@ -212,11 +218,30 @@ def profit_by_year_customer(aggregates: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs over a folder
 
+def dimension_inputs(
+    spark: SparkSession,
+    data_dir: str,
+    customer_columns=("customer_name", "country"),
+    product_columns=("category", "sub_category", "product_name"),
+) -> tuple[DataFrame, DataFrame]:
+    """Cleaned customers and products holding only the attributes a star
+    join needs.  Keeping the whole first row per key means projecting before
+    de-duplication gives the same values, while the scans read fewer
+    columns and the aggregation carries smaller rows."""
+    cust = read_with_position(spark, data_dir, "customer_rows").select(
+        "customer_id", *customer_columns, *POSITION_COLUMNS
+    )
+    prod = read_with_position(spark, data_dir, "product_rows").select(
+        "product_id", *product_columns, *POSITION_COLUMNS
+    )
+    return clean_customers(cust), clean_products(prod)
+
+
 def load_cleaned(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Cleaned (orders, customers, products) from a folder of source tables."""
+    """Cleaned (orders, customers, products) from a folder of source tables,
+    with the dimensions cut to the attributes the order star join uses."""
     orders = clean_orders(read_table(spark, data_dir, "order_lines"))
-    customers = clean_customers(read_with_position(spark, data_dir, "customer_rows"))
-    products = clean_products(read_with_position(spark, data_dir, "product_rows"))
+    customers, products = dimension_inputs(spark, data_dir)
     return orders, customers, products
 
 

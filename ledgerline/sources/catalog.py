@@ -53,12 +53,14 @@ def save_table(
             w = w.option("path", location)
         w.saveAsTable(table_name(database, table))
 
+    from ledgerline.session import materialize
+
     try:
         write(df)
     except AnalysisException as exc:
         if "being read from" not in str(exc) and "UNSUPPORTED_OVERWRITE" not in str(exc):
             raise
-        write(df.checkpoint(eager=True))
+        write(materialize(df))
 
 
 def append_table(df: DataFrame, database: str, table: str, location: str | None = None) -> None:

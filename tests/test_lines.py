@@ -27,6 +27,8 @@ CASES = [
     ("order_totals_at", "ORDER_TOTALS_SQL"),
     ("product_pair_orders_at", "PRODUCT_PAIR_ORDERS_SQL"),
     ("daily_revenue_moving_average_at", "DAILY_REVENUE_MOVING_AVERAGE_SQL"),
+    ("category_mix_by_segment_at", "CATEGORY_MIX_BY_SEGMENT_SQL"),
+    ("customer_churn_flags_at", "CUSTOMER_CHURN_FLAGS_SQL"),
 ]
 
 
