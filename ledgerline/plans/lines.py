@@ -72,9 +72,16 @@ def money_sum_or_zero(col: str) -> Column:
     return F.coalesce(F.sum(col), F.lit(0)).cast(MONEY)
 
 
-def ratio(num: Column, den: Column, scale: int = 4, precision: int = 10) -> Column:
-    """num / den rounded half away from zero, null when den is 0 or null."""
-    q = num.cast(DecimalType(38, 18)) / den.cast(DecimalType(38, 18))
+def ratio(num: Column, den: Column, scale: int = 4, precision: int = 10, input_scale: int = 2) -> Column:
+    """num / den rounded half away from zero, null when den is 0 or null.
+
+    Both sides are cast to ``decimal(20, input_scale)`` first: Spark sizes a
+    decimal quotient from its inputs' precision, and these narrower inputs
+    leave 18 fractional digits before the final rounding (two ``decimal(38,
+    18)`` inputs would leave only 6, and rounding twice could move the last
+    digit).
+    """
+    q = num.cast(DecimalType(20, input_scale)) / den.cast(DecimalType(20, input_scale))
     return F.when(den != 0, F.round(q, scale).cast(DecimalType(precision, scale)))
 
 
@@ -172,12 +179,11 @@ def loss_making_products(enriched: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("line_count"),
             money_sum("price").alias("revenue"),
             money_sum("profit").alias("total_profit"),
-            F.avg(F.col("discount")).alias("_avg_discount"),
+            ratio(F.sum("discount"), F.count("discount")).alias("avg_discount"),
         )
     )
     return per.where(F.col("total_profit") < 0).select(
-        "product_id", "category", "line_count", "revenue", "total_profit",
-        F.round("_avg_discount", 4).cast(RATIO).alias("avg_discount"),
+        "product_id", "category", "line_count", "revenue", "total_profit", "avg_discount"
     )
 
 

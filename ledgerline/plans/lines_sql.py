@@ -5,6 +5,7 @@ from ledgerline.plans.retail_sql import (
     CLEAN_CUSTOMERS_SQL,
     CLEAN_ORDER_LINES_SQL,
     CLEAN_PRODUCTS_SQL,
+    exact_ratio,
     label,
 )
 
@@ -62,7 +63,7 @@ FROM r WHERE rank <= 20
 LOSS_MAKING_PRODUCTS_SQL = f"""{_E}
 SELECT product_id, max(category) AS category, count(*) AS line_count,
        {_money('sum(price)')} AS revenue, {_money('sum(profit)')} AS total_profit,
-       CAST(round(sum(discount) / count(discount), 4) AS DECIMAL(10,4)) AS avg_discount
+       {exact_ratio('sum(discount)', 'count(discount)')} AS avg_discount
 FROM e WHERE product_id IS NOT NULL
 GROUP BY product_id HAVING sum(profit) < 0
 """
@@ -107,7 +108,7 @@ a AS (SELECT DISTINCT customer_id, CAST(year(order_date) AS INTEGER) AS order_ye
 c AS (SELECT customer_id, min(order_year) AS cohort_year FROM a GROUP BY customer_id),
 s AS (SELECT cohort_year, count(*) AS cohort_size FROM c GROUP BY cohort_year)
 SELECT c.cohort_year, a.order_year, s.cohort_size, count(*) AS active_customers,
-       CAST(round(count(*)::DECIMAL(18,0) / s.cohort_size, 4) AS DECIMAL(10,4)) AS retention
+       {exact_ratio('count(*)', 's.cohort_size')} AS retention
 FROM a JOIN c USING (customer_id) JOIN s USING (cohort_year)
 GROUP BY c.cohort_year, a.order_year, s.cohort_size
 """
@@ -120,7 +121,7 @@ d AS (SELECT customer_id, order_id, order_date,
                                                 ORDER BY order_date, order_id) AS gap
       FROM o WHERE order_date IS NOT NULL AND customer_id IS NOT NULL)
 SELECT customer_id, count(*) AS order_count,
-       CAST(round(sum(gap)::DECIMAL(28,0) / count(gap), 4) AS DECIMAL(12,4)) AS avg_gap_days,
+       {exact_ratio('sum(gap)', 'count(gap)', 4, 12)} AS avg_gap_days,
        CAST(max(gap) AS INTEGER) AS max_gap_days
 FROM d GROUP BY customer_id HAVING count(*) >= 2
 """
@@ -144,9 +145,7 @@ s AS (SELECT CAST(year(order_date) AS INTEGER) AS year, segment,
              {_money('coalesce(sum(profit), 0)')} AS segment_profit
       FROM e WHERE order_date IS NOT NULL GROUP BY 1, 2)
 SELECT year, segment, segment_profit,
-       CASE WHEN sum(segment_profit) OVER (PARTITION BY year) <> 0 THEN
-         CAST(round(segment_profit::DECIMAL(38,18)
-                    / sum(segment_profit) OVER (PARTITION BY year), 4) AS DECIMAL(10,4)) END AS share
+       {exact_ratio('segment_profit', 'sum(segment_profit) OVER (PARTITION BY year)')} AS share
 FROM s
 """
 
@@ -154,7 +153,7 @@ SHIP_DELAY_BY_MODE_SQL = f"""{_L},
 d AS (SELECT ship_mode, ship_date - order_date AS delay FROM l
       WHERE order_date IS NOT NULL AND ship_date IS NOT NULL)
 SELECT ship_mode, count(*) AS line_count,
-       CAST(round(sum(delay)::DECIMAL(28,0) / count(*), 4) AS DECIMAL(10,4)) AS avg_delay_days,
+       {exact_ratio('sum(delay)', 'count(*)')} AS avg_delay_days,
        CAST(max(delay) AS INTEGER) AS max_delay_days, count(*) FILTER (WHERE delay > 7) AS late_lines
 FROM d GROUP BY ship_mode
 """
@@ -165,8 +164,7 @@ b AS (SELECT *, CASE WHEN discount IS NULL OR discount < 0 THEN 'unknown'
                      WHEN discount <= 0.5 THEN 'mid' ELSE 'high' END AS band FROM l)
 SELECT band, count(*) AS line_count, {_money('sum(price)')} AS revenue,
        {_money('sum(profit)')} AS total_profit,
-       CASE WHEN sum(price) <> 0 THEN CAST(round(sum(profit)::DECIMAL(38,18) / sum(price), 4)
-            AS DECIMAL(10,4)) END AS margin
+       {exact_ratio('sum(profit)', 'sum(price)')} AS margin
 FROM b GROUP BY band
 """
 
@@ -200,10 +198,7 @@ g AS (SELECT CAST(year(order_date) AS INTEGER) AS year, segment, category, count
              CAST(sum(quantity) AS BIGINT) AS total_quantity,
              {_money('coalesce(sum(profit), 0)')} AS total_profit
       FROM e WHERE order_date IS NOT NULL GROUP BY 1, 2, 3)
-SELECT *, CASE WHEN sum(total_profit) OVER (PARTITION BY year, segment) <> 0 THEN
-         CAST(round(total_profit::DECIMAL(38,18)
-                    / sum(total_profit) OVER (PARTITION BY year, segment), 4) AS DECIMAL(10,4)) END
-         AS profit_share
+SELECT *, {exact_ratio('total_profit', 'sum(total_profit) OVER (PARTITION BY year, segment)')} AS profit_share
 FROM g
 """
 

@@ -148,3 +148,16 @@ PROFIT_BY_YEAR_SQL = _report("year")
 PROFIT_BY_YEAR_CATEGORY_SQL = _report("year, category")
 PROFIT_BY_CUSTOMER_SQL = _report("customer_id, customer_name")
 PROFIT_BY_YEAR_CUSTOMER_SQL = _report("year, customer_id, customer_name")
+
+
+def exact_ratio(num: str, den: str, places: int = 4, precision: int = 10, input_scale: int = 2) -> str:
+    """num / den rounded half away from zero with integer arithmetic; null
+    when den is 0 or null."""
+    unit = 10 ** input_scale
+    a = f"CAST(round(({num}) * {unit}) AS HUGEINT)"
+    b = f"CAST(round(({den}) * {unit}) AS HUGEINT)"
+    q = f"((2 * abs({a}) * {10 ** places} + abs({b})) // (2 * abs({b})))"
+    return (
+        f"(CASE WHEN ({den}) <> 0 THEN CAST(CAST(sign({a}) * sign({b}) * {q} AS DECIMAL(38,0)) "
+        f"* CAST(1 AS DECIMAL(38,{places})) / {10 ** places} AS DECIMAL({precision},{places})) END)"
+    )
