@@ -56,6 +56,7 @@ def test_reconciliation_fails_on_mismatch(spark):
 
 
 def _line(row_id, loaded, source, qty):
+    """An order line made up for the test."""
     return (row_id, "O", "1/1/2020", None, "S", "C", "P", qty, "1.00", "0", "0.5",
             datetime.datetime(2020, 1, loaded, tzinfo=datetime.timezone.utc), source)
 

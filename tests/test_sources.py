@@ -40,6 +40,7 @@ def test_csv_round_trip(spark, sep):
 def test_csv_wrong_delimiter_and_bad_rows(spark):
     path = new_work_dir(spark, "csv-bad")
     os.makedirs(path)
+    # Deliberately broken rows, made up for the test.
     with open(os.path.join(path, "p.csv"), "w") as fh:
         fh.write("id,a,b\n1,x,y\n2,only\n3,x,y,extra\n")
     back = read_csv(spark, path, delimiter=",").cache()
@@ -59,6 +60,7 @@ def test_json_layouts_and_corrupt_documents(spark):
     rec2 = '{"row_id": 2, "order_id": null, "price": "1.5", "loaded_at": "2024-01-03T00:00:00Z"}'
     with open(f"{base}/arrays/a.json", "w") as fh:
         fh.write(f"[\n{rec},\n{rec2}\n]\n")
+    # A cut-off document and a non-JSON line, made up for the test.
     with open(f"{base}/arrays/bad.json", "w") as fh:
         fh.write('[{"row_id": 3, "order_id": ')
     with open(f"{base}/lines/a.json", "w") as fh:
