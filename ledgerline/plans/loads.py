@@ -21,9 +21,14 @@ BUCKET = "_bucket"
 # ---------------------------------------------------------------- upserts
 
 def latest_versions(rows: DataFrame, key: str = "row_id") -> DataFrame:
-    """One row per key: the greatest (loaded_at, source_file)."""
-    best = F.max_by(F.struct(*[F.col(c) for c in rows.columns]), F.struct("loaded_at", "source_file"))
-    return rows.groupBy(key).agg(best.alias("_r")).select("_r.*")
+    """One row per key: the greatest (loaded_at, source_file).  Rows tying on
+    both are copies of one line."""
+    w = Window.partitionBy(key).orderBy(F.col("loaded_at").desc(), F.col("source_file").desc())
+    return (
+        rows.withColumn("_latest", F.row_number().over(w))
+        .where(F.col("_latest") == 1)
+        .drop("_latest")
+    )
 
 
 def upsert_latest(spark: SparkSession, target_dir: str, batch: DataFrame, buckets: int = 32) -> None:

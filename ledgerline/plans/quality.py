@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -20,8 +21,6 @@ from ledgerline.sources.tables import POSITION_COLUMNS, read_table, read_with_po
 
 RAW_TABLES = ("order_lines", "product_rows", "customer_rows")
 
-# White space for profiling: space, tab, newline, carriage return.
-_WS = "[ \\t\\n\\r]"
 
 
 def _q(name: str) -> str:
@@ -33,13 +32,17 @@ def _q(name: str) -> str:
 PROFILE_MEASURES = ("null_count", "empty_count", "null_token_count", "blank_count", "padded_count")
 
 
+_WS_CHARS = " \t\n\r"
+
+
 def _measures(c: Column) -> dict[str, Column]:
+    core = F.btrim(c, F.lit(_WS_CHARS))
     return {
         "null_count": c.isNull(),
         "empty_count": c == "",
         "null_token_count": c == "NULL",
-        "blank_count": c.rlike(f"^{_WS}+$"),
-        "padded_count": c.rlike(f"[^ \\t\\n\\r]") & c.rlike(f"^{_WS}|{_WS}$"),
+        "blank_count": (c != "") & (core == ""),
+        "padded_count": (core != "") & (core != c),
     }
 
 
@@ -269,13 +272,18 @@ def split_valid_lines(spark: SparkSession, order_lines: DataFrame, out_dir: str)
     unchanged and with their reasons, to ``<out_dir>/quarantine``; return the
     verdict per line read back from both (accepted plus rejected equals the
     input)."""
-    checked = order_line_checks(order_lines)
-    checked.where("is_valid").drop("reasons", "is_valid").write.mode("overwrite").parquet(
-        f"{out_dir}/accepted"
-    )
-    checked.where("not is_valid").drop("is_valid").write.mode("overwrite").parquet(
-        f"{out_dir}/quarantine"
-    )
+    # Both writes read the checked lines; keeping them (memory, then disk)
+    # avoids parsing every line twice.  A lost block is recomputed.
+    checked = order_line_checks(order_lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        checked.where("is_valid").drop("reasons", "is_valid").write.mode("overwrite").parquet(
+            f"{out_dir}/accepted"
+        )
+        checked.where("not is_valid").drop("is_valid").write.mode("overwrite").parquet(
+            f"{out_dir}/quarantine"
+        )
+    finally:
+        checked.unpersist()
     accepted = spark.read.parquet(f"{out_dir}/accepted").select(
         "row_id", "source_file", F.lit(True).alias("is_valid"),
         F.array().cast("array<string>").alias("reasons"),
