@@ -126,7 +126,8 @@ def unify_order_sources(landing: DataFrame, batches: DataFrame, messages: DataFr
     """One current line table over the three feeds, with each row's source.
 
     * landing -- the latest version of each line id, text trimmed;
-    * batch   -- the lines of each order's latest batch;
+    * batch   -- the lines of each order's latest batch, as ingested (text
+      amounts), parsed like the landing lines;
     * message -- the lines of each live order's governing message.
     """
     land = trim_text_columns(landing).select(
@@ -139,9 +140,9 @@ def unify_order_sources(landing: DataFrame, batches: DataFrame, messages: DataFr
     b = feeds.batch_lines(batches).select(
         F.lit("batch").alias("source"), "row_id", "order_id", "customer_id", "product_id",
         parse_day_month_year("order_date").alias("order_date"),
-        F.col("quantity").try_cast("int").alias("quantity"),
-        _money(F.col("_price_double").cast("string").try_cast(feeds.EXACT)).alias("price"),
-        _money(F.col("_profit_double").cast("string").try_cast(feeds.EXACT)).alias("profit"),
+        parse_whole_int("quantity").alias("quantity"),
+        parse_decimal("price", 2).alias("price"),
+        parse_decimal("profit", 2).alias("profit"),
     )
     parsed = feeds.parse_messages(messages)
     gov = feeds.governing_messages(parsed).where(F.col("msg.status") != "cancelled")

@@ -102,3 +102,18 @@ def test_full_refresh_reports_a_missing_input(spark):
         stages.full_refresh(spark, empty, "ledgerline_missing").collect()
     with pytest.raises(ValueError):
         stages.full_refresh(spark, "", "db")
+
+
+def test_unified_orders_hold_each_source_whole(spark, sf_mid):
+    from ledgerline.sources.tables import read_table
+
+    unified = loads.unify_order_sources_at(spark, sf_mid).cache()
+    counts = {r.source: r["count"] for r in unified.groupBy("source").count().collect()}
+    landing = read_table(spark, sf_mid, "order_lines").select("row_id").distinct().count()
+    batch = feeds.batch_lines(read_table(spark, sf_mid, "order_batches")).count()
+    state = feeds.order_state(feeds.governing_messages(
+        feeds.parse_messages(read_table(spark, sf_mid, "order_messages"))))
+    message = state.agg(F.sum("line_count")).first()[0]
+    assert counts == {"landing": landing, "batch": batch, "message": message}
+    assert unified.select("source", "row_id").distinct().count() == unified.count()
+    assert unified.columns == loads.UNIFIED_COLUMNS
