@@ -37,7 +37,8 @@ def merge_partitions(
     ``changes`` holds the new full version of each changed key, a ``_deleted``
     flag, and the ``partition`` column.  Stored rows of the touched partitions
     whose key is not changed are kept; changed keys take the new version.
-    Applying the same changes twice gives the same table.
+    Applying the same changes twice gives the same table.  Each touched
+    partition is written by one task, as one file.
     """
     if DELETED not in changes.columns:
         changes = changes.withColumn(DELETED, F.lit(False))
@@ -48,14 +49,14 @@ def merge_partitions(
             raise
         stored = None
     if stored is None:
-        merged = changes
+        merged = changes.repartition(partition)
     else:
         touched = changes.select(partition).distinct()
         current = stored.join(touched, partition, "left_semi").select(*changes.columns)
         kept = current.join(changes.select(*keys), list(keys), "left_anti")
         # The merged rows come from the partitions about to be replaced, so
         # they are materialised first.
-        merged = materialize(kept.unionByName(changes))
+        merged = materialize(kept.unionByName(changes).repartition(partition))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

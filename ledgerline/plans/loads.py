@@ -38,19 +38,21 @@ def upsert_latest(spark: SparkSession, target_dir: str, batch: DataFrame, bucket
 
     The table is partitioned into ``buckets`` by key hash, and only the
     buckets the batch touches are read, merged and rewritten (dynamic
-    partition overwrite).  The merged rows are checkpointed before writing,
-    since they are read from the partitions being replaced.
+    partition overwrite), one task and one file per bucket -- so size
+    ``buckets`` to the table (about a gigabyte per bucket).  The merged rows
+    are checkpointed before writing, since they are read from the partitions
+    being replaced.
     """
     staged = batch.withColumn(BUCKET, F.pmod(F.xxhash64("row_id"), F.lit(buckets)))
     try:
         stored = spark.read.parquet(target_dir)
         touched = staged.select(BUCKET).distinct()
         current = stored.join(touched, BUCKET, "left_semi").select(*staged.columns)
-        merged = materialize(latest_versions(current.unionByName(staged)))
+        merged = materialize(latest_versions(current.unionByName(staged)).repartition(BUCKET))
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
             raise
-        merged = latest_versions(staged)
+        merged = latest_versions(staged).repartition(BUCKET)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
