@@ -31,6 +31,7 @@ def merge_partitions(
     changes: DataFrame,
     keys: Sequence[str],
     partition: str,
+    sticky: bool = False,
 ) -> None:
     """Upsert ``changes`` into the table at ``target_dir``.
 
@@ -39,6 +40,13 @@ def merge_partitions(
     whose key is not changed are kept; changed keys take the new version.
     Applying the same changes twice gives the same table.  Each touched
     partition is written by one task, as one file.
+
+    With ``sticky`` a key stays in the partition it was first stored in: the
+    stored keys and partitions (two columns) are scanned to find them, and a
+    change's own partition value applies only to new keys.  This lets a
+    table be partitioned by something that changes over a key's life, such
+    as the month of its latest update, while a batch rewrites only the
+    partitions its keys live in.
     """
     if DELETED not in changes.columns:
         changes = changes.withColumn(DELETED, F.lit(False))
@@ -51,6 +59,14 @@ def merge_partitions(
     if stored is None:
         merged = changes.repartition(partition)
     else:
+        if sticky:
+            placed = stored.select(*keys, F.col(partition).alias("_placed"))
+            changes = (
+                changes.join(placed, list(keys), "left")
+                .withColumn(partition, F.coalesce(F.col("_placed"), F.col(partition)))
+                .drop("_placed")
+                .select(*changes.columns)
+            )
         touched = changes.select(partition).distinct()
         current = stored.join(touched, partition, "left_semi").select(*changes.columns)
         kept = current.join(changes.select(*keys), list(keys), "left_anti")
