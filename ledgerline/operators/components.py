@@ -28,10 +28,17 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
     for _ in range(max_rounds):
         per_key = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
         reached = links.join(per_key, "key").groupBy("node").agg(F.min("key_label").alias("reached"))
-        new = materialize(
-            labels.join(reached, "node", "left")
-            .select("node", F.least("label", F.coalesce("reached", "label")).alias("label"))
+        stepped = labels.join(reached, "node", "left").select(
+            "node", F.least("label", F.coalesce("reached", "label")).alias("label")
         )
+        # Pointer jumping: a node takes its label's own label, halving the
+        # length of label chains each round.
+        jumped = stepped.join(
+            stepped.select(F.col("node").alias("label"), F.col("label").alias("label_of_label")),
+            "label",
+            "left",
+        ).select("node", F.least("label", F.coalesce("label_of_label", "label")).alias("label"))
+        new = materialize(jumped)
         changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(
             F.col("label") != F.col("old")
         ).limit(1).count()

@@ -95,3 +95,15 @@ def test_margin_model_explains_held_out_lines(spark, sf_mid):
     ss_res = ((scored.margin - scored.prediction) ** 2).sum()
     ss_tot = ((scored.margin - scored.margin.mean()) ** 2).sum()
     assert 1 - ss_res / ss_tot > 0.5
+
+
+def test_components_settle_on_a_long_chain(spark):
+    from ledgerline.operators.components import connected_components
+
+    # A chain n0 - k0 - n1 - k1 - ... made up for the test, with a second component.
+    edges = [(f"n{i:03d}", f"k{i}") for i in range(60)] + [(f"n{i + 1:03d}", f"k{i}") for i in range(60)]
+    edges += [("z1", "solo"), ("z2", "solo")]
+    df = spark.createDataFrame(edges, "node string, key string")
+    got = {r.node: r.component for r in connected_components(df, max_rounds=12).collect()}
+    assert set(got.values()) == {"n000", "z1"}
+    assert sum(1 for v in got.values() if v == "n000") == 61
