@@ -9,6 +9,7 @@ from pyspark.sql.types import DecimalType
 
 from ledgerline.functions.dates import parse_day_month_year, utc_date
 from ledgerline.functions.numbers import parse_decimal, parse_whole_int
+from ledgerline.operators.merge import key_bucket
 from ledgerline.plans import feeds
 from ledgerline.operators.shaping import trim_text_columns
 from ledgerline.session import materialize, new_work_dir
@@ -43,7 +44,7 @@ def upsert_latest(spark: SparkSession, target_dir: str, batch: DataFrame, bucket
     are checkpointed before writing, since they are read from the partitions
     being replaced.
     """
-    staged = batch.withColumn(BUCKET, F.pmod(F.xxhash64("row_id"), F.lit(buckets)))
+    staged = batch.withColumn(BUCKET, key_bucket(["row_id"], buckets))
     try:
         stored = spark.read.parquet(target_dir)
         touched = staged.select(BUCKET).distinct()

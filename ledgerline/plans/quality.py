@@ -16,7 +16,6 @@ from pyspark.sql.types import StringType
 
 from ledgerline.functions.dates import parse_day_month_year, utc_date
 from ledgerline.functions.numbers import parse_decimal, parse_whole_int
-from ledgerline.operators.duplicates import keep_first
 from ledgerline.sources.tables import POSITION_COLUMNS, read_table, read_with_position
 
 RAW_TABLES = ("order_lines", "product_rows", "customer_rows")
