@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerline.operators.headers import normalize_headers
 from ledgerline.operators.shaping import flatten_nested, trim_text_columns
@@ -50,12 +51,20 @@ def _as_extract(df: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- stage 1
 
-def read_sources(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
-    """The three source files as extract-shaped DataFrames (all text)."""
+def read_sources(
+    spark: SparkSession, input_dir: str, orders_schema: StructType | None = None
+) -> dict[str, DataFrame]:
+    """The three source files as extract-shaped DataFrames (all text).
+
+    Without ``orders_schema`` the order documents' structure is inferred,
+    which reads them once more; on large inputs pass the schema (text
+    leaves) to skip that pass.
+    """
     base = input_dir.rstrip("/")
     products = read_csv(spark, f"{base}/{PRODUCTS_FILE}", with_position=True)
     customers = read_workbooks(spark, f"{base}/{CUSTOMERS_FILE}", with_position=True)
-    orders = flatten_nested(read_json(spark, f"{base}/{ORDERS_FILE}", as_text=True)).withColumns(
+    raw_orders = read_json(spark, f"{base}/{ORDERS_FILE}", schema=orders_schema, as_text=True)
+    orders = flatten_nested(raw_orders).withColumns(
         {SOURCE_PATH: F.input_file_name(), SOURCE_ROW: F.monotonically_increasing_id()}
     )
     return {
@@ -65,10 +74,16 @@ def read_sources(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
     }
 
 
-def ingest_extracts(spark: SparkSession, input_dir: str, database: str, location: str | None = None) -> None:
+def ingest_extracts(
+    spark: SparkSession,
+    input_dir: str,
+    database: str,
+    location: str | None = None,
+    orders_schema: StructType | None = None,
+) -> None:
     """Stage 1: write the three extract tables from the source folder."""
     create_database(spark, database, location)
-    for name, df in read_sources(spark, input_dir).items():
+    for name, df in read_sources(spark, input_dir, orders_schema).items():
         save_table(df, database, name)
 
 
@@ -146,12 +161,18 @@ def table_counts(spark: SparkSession, database: str, tables: list[str] = ALL_TAB
     return reduce(DataFrame.unionByName, parts)
 
 
-def full_refresh(spark: SparkSession, input_dir: str, database: str, location: str | None = None) -> DataFrame:
+def full_refresh(
+    spark: SparkSession,
+    input_dir: str,
+    database: str,
+    location: str | None = None,
+    orders_schema: StructType | None = None,
+) -> DataFrame:
     """Rebuild all fourteen tables from one input folder; returns the row
     count of each.  A failing stage fails the run."""
     if not database or not input_dir:
         raise ValueError("both the database name and the input folder are required")
-    ingest_extracts(spark, input_dir, database, location)
+    ingest_extracts(spark, input_dir, database, location, orders_schema)
     curate_tables(spark, database)
     publish_reports(spark, database)
     return table_counts(spark, database)

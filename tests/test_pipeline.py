@@ -154,3 +154,15 @@ def test_aggregates_with_null_dates_and_profits(spark):
     )
     agg = {r.year: r.total_profit for r in retail.profit_aggregates(enriched).collect()}
     assert agg == {None: None, 2020: D("1.00")}
+
+
+def test_full_refresh_with_a_given_orders_schema(spark):
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    folder = build_folder(spark)
+    schema = StructType([StructField(k, StringType()) for k in ORDERS[0]])
+    db, location = stages.fresh_database(spark, "e2e-schema")
+    counts = {r.table_name: r.row_count
+              for r in stages.full_refresh(spark, folder, db, location, orders_schema=schema).collect()}
+    assert counts["order_extracts"] == 4 and counts["order_transformed"] == 3
+    assert "_corrupt_record" in read_catalog_table(spark, db, "order_extracts").columns
