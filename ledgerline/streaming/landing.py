@@ -11,10 +11,24 @@ from ledgerline.operators.merge import live_rows, merge_partitions
 from ledgerline.streaming.sources import run_to_end, table_stream
 
 
-def start_profit_by_load_day(stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
+def start_profit_by_load_day(
+    stream: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    watermark: str | None = None,
+):
     """Distinct landed rows (equal in every column count once), summed per
     UTC load day in streaming state; each micro-batch merges the changed days
-    into a table partitioned by load month."""
+    into a table partitioned by load month.
+
+    By default the de-duplication state keeps every row seen.  A
+    ``watermark`` on ``loaded_at`` (copies share it) lets Spark forget rows
+    older than that, bounding the state; rows landing later than the
+    watermark would then be dropped.
+    """
+    if watermark:
+        stream = stream.withWatermark("loaded_at", watermark)
     rows = stream.dropDuplicates()
     day = utc_date("loaded_at")
     per_day = rows.groupBy(day.alias("load_day")).agg(

@@ -132,3 +132,22 @@ def test_enriched_stream_keeps_every_line(spark, sf_mid):
     enriched = messages.stream_enrich_order_messages_at(spark, sf_mid)
     assert enriched.count() == lines.count()
     assert enriched.where("category is null or country is null or customer_name is null").count() == 0
+
+
+def test_generous_watermark_changes_nothing(spark, sf_mid):
+    work = new_work_dir(spark, "watermark")
+    q = messages.start_hourly_counts(
+        table_stream(spark, f"{sf_mid}/order_messages.parquet"), f"{work}/hours", f"{work}/ck",
+        watermark="36500 days",
+    )
+    run_to_end(q)
+    with_wm = messages.hourly_counts(spark, f"{work}/hours")
+    assert rows_of(with_wm) == rows_of(messages.stream_hourly_message_counts_at(spark, sf_mid))
+    q = landing.start_profit_by_load_day(
+        table_stream(spark, f"{sf_mid}/order_lines.parquet"), f"{work}/days", f"{work}/ck2",
+        watermark="36500 days",
+    )
+    run_to_end(q)
+    assert rows_of(landing.profit_by_load_day(spark, f"{work}/days")) == rows_of(
+        landing.stream_profit_by_load_day_at(spark, sf_mid)
+    )
