@@ -38,8 +38,9 @@ def merge_partitions(
     ``changes`` holds the new full version of each changed key, a ``_deleted``
     flag, and the ``partition`` column.  Stored rows of the touched partitions
     whose key is not changed are kept; changed keys take the new version.
-    Applying the same changes twice gives the same table.  Each touched
-    partition is written by one task, as one file.
+    Applying the same changes twice gives the same table.  Rows are
+    rebalanced by partition before writing, so adaptive execution writes few
+    files per touched partition and splits a large one across tasks.
 
     With ``sticky`` a key stays in the partition it was first stored in: the
     stored keys and partitions (two columns) are scanned to find them, and a
@@ -57,7 +58,7 @@ def merge_partitions(
             raise
         stored = None
     if stored is None:
-        merged = changes.repartition(partition)
+        merged = changes.hint("rebalance", partition)
     else:
         if sticky:
             placed = stored.select(*keys, F.col(partition).alias("_placed"))
@@ -72,7 +73,7 @@ def merge_partitions(
         kept = current.join(changes.select(*keys), list(keys), "left_anti")
         # The merged rows come from the partitions about to be replaced, so
         # they are materialised first.
-        merged = materialize(kept.unionByName(changes).repartition(partition))
+        merged = materialize(kept.unionByName(changes).hint("rebalance", partition))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -39,21 +39,21 @@ def upsert_latest(spark: SparkSession, target_dir: str, batch: DataFrame, bucket
 
     The table is partitioned into ``buckets`` by key hash, and only the
     buckets the batch touches are read, merged and rewritten (dynamic
-    partition overwrite), one task and one file per bucket -- so size
-    ``buckets`` to the table (about a gigabyte per bucket).  The merged rows
-    are checkpointed before writing, since they are read from the partitions
-    being replaced.
+    partition overwrite).  Rows are rebalanced by bucket before writing, so
+    adaptive execution writes few files per bucket and splits large ones.
+    The merged rows are checkpointed before writing, since they are read
+    from the partitions being replaced.
     """
     staged = batch.withColumn(BUCKET, key_bucket(["row_id"], buckets))
     try:
         stored = spark.read.parquet(target_dir)
         touched = staged.select(BUCKET).distinct()
         current = stored.join(touched, BUCKET, "left_semi").select(*staged.columns)
-        merged = materialize(latest_versions(current.unionByName(staged)).repartition(BUCKET))
+        merged = materialize(latest_versions(current.unionByName(staged)).hint("rebalance", BUCKET))
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
             raise
-        merged = latest_versions(staged).repartition(BUCKET)
+        merged = latest_versions(staged).hint("rebalance", BUCKET)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -104,8 +104,13 @@ def incremental_load_orders_at(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "order_lines")
     db, location = fresh_database(spark, "incremental")
     create_database(spark, db, location)
-    first_load = F.min("loaded_at").over(Window.partitionBy("source_file"))
-    rounds = lines.withColumn("_round", F.year(utc_date(first_load)))
+    # Each file's round is the load year of its first row: one partially
+    # aggregated row per file, joined back, so a file holding a large share
+    # of all rows is never gathered into one task.
+    file_rounds = lines.groupBy("source_file").agg(
+        F.year(utc_date(F.min("loaded_at"))).alias("_round")
+    )
+    rounds = lines.join(file_rounds, "source_file").select(*lines.columns, "_round")
     years = [r._round for r in rounds.select("_round").distinct().orderBy("_round").collect()]
     for y in years + years[-1:]:
         available = rounds.where(F.col("_round") <= y).drop("_round")

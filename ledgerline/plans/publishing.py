@@ -41,10 +41,10 @@ def sink_append_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_enriched_partitioned(enriched: DataFrame, path: str) -> DataFrame:
     """Replace ``path`` with the enriched lines partitioned by order year and
-    return the rows per year partition, read back from the folder."""
-    enriched.withColumn("year", F.year("order_date")).write.mode("overwrite").partitionBy(
-        "year"
-    ).parquet(path)
+    return the rows per year partition, read back from the folder.  Rows are
+    rebalanced by year first, so each year gets a few right-sized files."""
+    by_year = enriched.withColumn("year", F.year("order_date")).hint("rebalance", "year")
+    by_year.write.mode("overwrite").partitionBy("year").parquet(path)
     back = enriched.sparkSession.read.parquet(path)
     return back.groupBy(F.col("year").cast("int").alias("year")).agg(
         F.count(F.lit(1)).alias("row_count")
