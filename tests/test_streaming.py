@@ -151,3 +151,10 @@ def test_generous_watermark_changes_nothing(spark, sf_mid):
     assert rows_of(landing.profit_by_load_day(spark, f"{work}/days")) == rows_of(
         landing.stream_profit_by_load_day_at(spark, sf_mid)
     )
+
+
+def test_profit_by_load_day_matches_reference_sql(spark, sf_mid):
+    from ledgerline.streaming.landing_sql import PROFIT_BY_LOAD_DAY_SQL
+    from tests.oracle import assert_matches
+
+    assert_matches(landing.stream_profit_by_load_day_at(spark, sf_mid), PROFIT_BY_LOAD_DAY_SQL, sf_mid)
