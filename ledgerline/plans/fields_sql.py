@@ -105,3 +105,18 @@ SELECT row_id,
 FROM order_lines
 GROUP BY row_id
 """
+
+
+def _tidy(x: str) -> str:
+    """The header rule: strip, non-word characters to _, one pass of __ -> _,
+    drop one leading digit, lower-case."""
+    step = f"replace(regexp_replace(trim({x}), '[^A-Za-z0-9_]', '_', 'g'), '__', '_')"
+    return f"lower(CASE WHEN regexp_matches({step}, '^[0-9]') THEN substr({step}, 2) ELSE {step} END)"
+
+
+NORMALIZE_HEADERS_SQL = f"""
+SELECT table_name AS source_table, CAST(ordinal_position AS INTEGER) AS position,
+       column_name AS old_name, {_tidy('column_name')} AS new_name
+FROM information_schema.columns
+WHERE table_name IN ('customer_rows', 'product_rows')
+"""
