@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerline.session import materialize
 
 
-def connected_components(edges: DataFrame, node: str = "node", key: str = "key", max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """(node, component) where component is the smallest node of its group.
 
     ``edges`` holds one row per (node, key) link; nodes without any key must
@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
     """
     links = materialize(edges.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct())
     labels = materialize(links.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
+    while True:
         per_key = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
         reached = links.join(per_key, "key").groupBy("node").agg(F.min("key_label").alias("reached"))
         stepped = labels.join(reached, "node", "left").select(
@@ -45,4 +45,3 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
         labels = new
         if changed == 0:
             return labels.select(F.col("node").alias(node), F.col("label").alias("component"))
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")

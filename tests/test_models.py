@@ -104,6 +104,6 @@ def test_components_settle_on_a_long_chain(spark):
     edges = [(f"n{i:03d}", f"k{i}") for i in range(60)] + [(f"n{i + 1:03d}", f"k{i}") for i in range(60)]
     edges += [("z1", "solo"), ("z2", "solo")]
     df = spark.createDataFrame(edges, "node string, key string")
-    got = {r.node: r.component for r in connected_components(df, max_rounds=12).collect()}
+    got = {r.node: r.component for r in connected_components(df).collect()}
     assert set(got.values()) == {"n000", "z1"}
     assert sum(1 for v in got.values() if v == "n000") == 61
