@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 # A plain numeral: optional minus, digits, optional fraction.
-PLAIN_NUMERAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMERAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # Characters ignored around numbers and dates.
 SPACE_AND_TAB = " \t"
@@ -23,7 +23,7 @@ WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 # A plain numeral whose value is whole: no fraction, or only zeros after the point.
-WHOLE_NUMERAL = r"^-?[0-9]+(\.0+)?$"
+WHOLE_NUMERAL = r"^-?[0-9]+(\.0+)?\z"
 
 
 def strip_edges(col: Column | str, chars: str = SPACE_AND_TAB) -> Column:

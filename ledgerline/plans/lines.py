@@ -125,7 +125,10 @@ def profit_pivot_year_category(enriched: DataFrame, categories: list[str] | None
     g = enriched.withColumn("year", F.year("order_date")).groupBy("year")
     p = g.pivot("category", categories) if categories is not None else g.pivot("category")
     out = p.agg(money_sum("profit"))
-    return out.orderBy("year")
+    # Files can't hold columns that differ in case only, so later ones are numbered.
+    names = [c.lower() for c in out.columns]
+    names = [c if (n := names[:i].count(c.lower())) == 0 else f"{c} ({n + 1})" for i, c in enumerate(out.columns)]
+    return out.toDF(*names).orderBy("year")
 
 
 def top_customers_per_year(enriched: DataFrame, k: int = 10) -> DataFrame:
@@ -288,6 +291,10 @@ def repeat_purchase_gaps(enriched: DataFrame) -> DataFrame:
     gap only needs each customer's distinct order days, which are bounded by
     the calendar however many orders one customer places.
     """
+    return _order_gaps(enriched).drop("last_order_date")
+
+
+def _order_gaps(enriched: DataFrame) -> DataFrame:
     orders = (
         enriched.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
@@ -310,6 +317,7 @@ def repeat_purchase_gaps(enriched: DataFrame) -> DataFrame:
     )
     return per.where(F.col("order_count") >= 2).select(
         "customer_id",
+        F.col("last").alias("last_order_date"),
         "order_count",
         ratio(F.datediff("last", "first"), F.col("order_count") - 1, 4, 12).alias("avg_gap_days"),
         F.coalesce(F.col("max_gap_days"), F.lit(0)).cast("int").alias("max_gap_days"),
@@ -349,13 +357,7 @@ def category_mix_by_segment(enriched: DataFrame) -> DataFrame:
 def customer_churn_flags(enriched: DataFrame, as_of: datetime.date = REFERENCE_DATE, factor: float = 2.0) -> DataFrame:
     """Customers with two or more orders whose last order is older, as of
     ``as_of``, than ``factor`` times their own average gap between orders."""
-    gaps = repeat_purchase_gaps(enriched)
-    last = (
-        enriched.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
-        .groupBy("customer_id")
-        .agg(F.max("order_date").alias("last_order_date"))
-    )
-    out = gaps.join(last, "customer_id").withColumn(
+    out = _order_gaps(enriched).withColumn(
         "days_since_last", F.datediff(F.lit(as_of), F.col("last_order_date"))
     )
     return out.select(
@@ -556,7 +558,7 @@ def loss_making_products_at(spark, data_dir):
 
 
 def monthly_profit_running_total_at(spark, data_dir):
-    return monthly_profit_running_total(enriched_lines_at(spark, data_dir))
+    return monthly_profit_running_total(clean_lines_at(spark, data_dir))
 
 
 def category_profit_yoy_at(spark, data_dir):
@@ -572,11 +574,11 @@ def customer_order_history_at(spark, data_dir):
 
 
 def cohort_retention_at(spark, data_dir):
-    return cohort_retention(enriched_lines_at(spark, data_dir))
+    return cohort_retention(clean_lines_at(spark, data_dir))
 
 
 def repeat_purchase_gaps_at(spark, data_dir):
-    return repeat_purchase_gaps(enriched_lines_at(spark, data_dir))
+    return repeat_purchase_gaps(clean_lines_at(spark, data_dir))
 
 
 def namesake_customers_at(spark, data_dir):
@@ -609,11 +611,11 @@ def product_pair_orders_at(spark, data_dir):
 
 
 def daily_revenue_moving_average_at(spark, data_dir):
-    return daily_revenue_moving_average(enriched_lines_at(spark, data_dir))
+    return daily_revenue_moving_average(clean_lines_at(spark, data_dir))
 
 
 def approx_distinct_customers_by_month_at(spark, data_dir):
-    return approx_distinct_customers_by_month(enriched_lines_at(spark, data_dir))
+    return approx_distinct_customers_by_month(clean_lines_at(spark, data_dir))
 
 
 def approx_profit_quantiles_by_category_at(spark, data_dir):
@@ -629,4 +631,4 @@ def category_mix_by_segment_at(spark, data_dir):
 
 
 def customer_churn_flags_at(spark, data_dir):
-    return customer_churn_flags(enriched_lines_at(spark, data_dir))
+    return customer_churn_flags(clean_lines_at(spark, data_dir))

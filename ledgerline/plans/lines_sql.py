@@ -205,8 +205,9 @@ FROM g
 CUSTOMER_CHURN_FLAGS_SQL = f"""
 WITH g AS ({REPEAT_PURCHASE_GAPS_SQL}),
 e AS ({ENRICH_ORDER_LINES_SQL}),
-l AS (SELECT customer_id, max(order_date) AS last_order_date FROM e
-      WHERE customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY 1)
+o AS (SELECT order_id, min(order_date) AS order_date, first(customer_id ORDER BY row_id) AS customer_id
+      FROM e WHERE order_id IS NOT NULL GROUP BY order_id),
+l AS (SELECT customer_id, max(order_date) AS last_order_date FROM o GROUP BY 1)
 SELECT g.customer_id, g.order_count, l.last_order_date,
        CAST(DATE '2025-01-01' - l.last_order_date AS INTEGER) AS days_since_last, g.avg_gap_days,
        (DATE '2025-01-01' - l.last_order_date) > g.avg_gap_days * 2 AS at_risk

@@ -3,20 +3,21 @@ and the unified order table across the three feeds."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from ledgerline.functions.dates import parse_day_month_year, utc_date
 from ledgerline.functions.numbers import parse_decimal, parse_whole_int
-from ledgerline.operators.merge import key_bucket
 from ledgerline.plans import feeds
 from ledgerline.operators.shaping import trim_text_columns
-from ledgerline.session import materialize, new_work_dir
-from ledgerline.sources.catalog import append_table, create_database, read_catalog_table
+from ledgerline.session import new_work_dir
+from ledgerline.sources.catalog import append_table, create_database, read_catalog_table, table_name
 from ledgerline.sources.tables import read_table
 
-BUCKET = "_bucket"
+BATCH, LOAD = "_batch", "_load"
 
 
 # ---------------------------------------------------------------- upserts
@@ -32,50 +33,30 @@ def latest_versions(rows: DataFrame, key: str = "row_id") -> DataFrame:
     )
 
 
-def upsert_latest(spark: SparkSession, target_dir: str, batch: DataFrame, buckets: int = 32) -> None:
-    """Merge a batch into the stored line table at ``target_dir``, keyed on
-    ``row_id``: new keys are inserted; a stored row is replaced by a later
-    (loaded_at, source_file) version.  Re-applying a batch changes nothing.
+def upsert_batches(rows: DataFrame, target_dir: str, batch: Column) -> None:
+    """Merge batches into the stored line table at ``target_dir``.
 
-    The table is partitioned into ``buckets`` by key hash, and only the
-    buckets the batch touches are read, merged and rewritten (dynamic
-    partition overwrite).  Rows are rebalanced by bucket before writing, so
-    adaptive execution writes few files per bucket and splits large ones.
-    The merged rows are checkpointed before writing, since they are read
-    from the partitions being replaced.
+    ``batch`` names the batch of every row.  A batch has a partition of its own,
+    which applying it again replaces; no other batch is read or written, so one
+    call may apply many.  A batch that was stopped part-way is simply applied
+    again.  :func:`current_lines` picks the version of each line that counts.
     """
-    staged = batch.withColumn(BUCKET, key_bucket(["row_id"], buckets))
-    try:
-        stored = spark.read.parquet(target_dir)
-        touched = staged.select(BUCKET).distinct()
-        current = stored.join(touched, BUCKET, "left_semi").select(*staged.columns)
-        merged = materialize(latest_versions(current.unionByName(staged)).hint("rebalance", BUCKET))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-            raise
-        merged = latest_versions(staged).hint("rebalance", BUCKET)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(target_dir)
-    )
+    staged = rows.withColumn(BATCH, batch.cast("string"))
+    writer = staged.hint("rebalance", BATCH).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(target_dir)
 
 
-def upsert_order_lines_latest_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the landing history into an upserted line table.
+def current_lines(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The stored line table: the latest version of every ``row_id``."""
+    return latest_versions(spark.read.parquet(target_dir).drop(BATCH))
 
-    The history is applied in rounds of load days (one round per load year,
-    in date order), and the last round is applied twice.  Because the merge
-    keeps the greatest version per key, the final table does not depend on
-    how days are grouped into rounds or in which order they come.
-    """
+
+def upsert_order_lines_latest_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the landing history to a line table, one batch for each load day."""
     lines = read_table(spark, data_dir, "order_lines")
     target = new_work_dir(spark, "lines-latest")
-    years = [r.y for r in lines.select(F.year(utc_date("loaded_at")).alias("y")).distinct().orderBy("y").collect()]
-    for y in years + years[-1:]:
-        upsert_latest(spark, target, lines.where(F.year(utc_date("loaded_at")) == y))
-    return spark.read.parquet(target).drop(BUCKET).select(*lines.columns)
+    upsert_batches(lines, target, utc_date("loaded_at"))
+    return current_lines(spark, target).select(*lines.columns)
 
 
 # ---------------------------------------------------------------- incremental file loads
@@ -83,17 +64,25 @@ def upsert_order_lines_latest_at(spark: SparkSession, data_dir: str) -> DataFram
 def load_new_files(spark: SparkSession, database: str, table: str, rows: DataFrame) -> None:
     """Append the distinct rows of every source file not loaded before.
 
-    The table itself records which files are loaded, so a stopped run that
-    is restarted, or a round run twice, loads nothing twice: the append is a
-    single job whose output becomes visible only when it commits.
+    Loaded files are recorded in ``<table>_files``, after their rows are
+    complete.  Rows carry the number of their load, and :func:`loaded_rows`
+    shows recorded loads only, so what a stopped run left behind is never seen
+    and its files are loaded again.
     """
-    try:
-        loaded = read_catalog_table(spark, database, table).select("source_file").distinct()
-        rows = rows.join(loaded, "source_file", "left_anti").select(*rows.columns)
-    except Exception as exc:
-        if "TABLE_OR_VIEW_NOT_FOUND" not in str(exc):
-            raise
-    append_table(rows.distinct(), database, table)
+    files = f"{table}_files"
+    if spark.catalog.tableExists(table_name(database, files)):
+        loaded = read_catalog_table(spark, database, files)
+        rows = rows.join(loaded, rows["source_file"].eqNullSafe(loaded["source_file"]), "left_anti")
+    load = uuid.uuid4().hex
+    append_table(rows.distinct().withColumn(LOAD, F.lit(load)), database, table)
+    written = read_catalog_table(spark, database, table).where(F.col(LOAD) == load)
+    append_table(written.select("source_file", LOAD).distinct(), database, files)
+
+
+def loaded_rows(spark: SparkSession, database: str, table: str) -> DataFrame:
+    """The rows of all complete loads."""
+    loads = read_catalog_table(spark, database, f"{table}_files").select(LOAD).distinct()
+    return read_catalog_table(spark, database, table).join(loads, LOAD, "left_semi").drop(LOAD)
 
 
 def incremental_load_orders_at(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +104,7 @@ def incremental_load_orders_at(spark: SparkSession, data_dir: str) -> DataFrame:
     for y in years + years[-1:]:
         available = rounds.where(F.col("_round") <= y).drop("_round")
         load_new_files(spark, db, "order_extracts", available)
-    return read_catalog_table(spark, db, "order_extracts")
+    return loaded_rows(spark, db, "order_extracts")
 
 
 # ---------------------------------------------------------------- unified orders
@@ -153,7 +142,7 @@ def unify_order_sources(landing: DataFrame, batches: DataFrame, messages: DataFr
         parse_decimal("profit", 2).alias("profit"),
     )
     parsed = feeds.parse_messages(messages)
-    gov = feeds.governing_messages(parsed).where(F.col("msg.status") != "cancelled")
+    gov = feeds.governing_messages(parsed).where(~F.col("msg.status").eqNullSafe("cancelled"))
     m = gov.select("order_id", "msg", F.explode("msg.lines").alias("l")).select(
         F.lit("message").alias("source"),
         F.col("l.row_id").alias("row_id"), "order_id",

@@ -23,7 +23,7 @@ from ledgerline.operators.headers import normalize_headers
 from ledgerline.operators.shaping import flatten_nested, trim_text_columns
 from ledgerline.plans import retail
 from ledgerline.sources.catalog import create_database, read_catalog_table, save_table
-from ledgerline.sources.delimited import read_csv
+from ledgerline.sources.delimited import CORRUPT_RECORD, read_csv
 from ledgerline.sources.documents import read_json
 from ledgerline.sources.tables import POSITION_COLUMNS, SOURCE_PATH, SOURCE_ROW, read_with_position
 from ledgerline.sources.workbooks import read_workbooks
@@ -64,7 +64,7 @@ def read_sources(
     products = read_csv(spark, f"{base}/{PRODUCTS_FILE}", with_position=True)
     customers = read_workbooks(spark, f"{base}/{CUSTOMERS_FILE}", with_position=True)
     raw_orders = read_json(spark, f"{base}/{ORDERS_FILE}", schema=orders_schema, as_text=True)
-    orders = flatten_nested(raw_orders).withColumns(
+    orders = flatten_nested(raw_orders, keep_empty=True).withColumns(
         {SOURCE_PATH: F.input_file_name(), SOURCE_ROW: F.monotonically_increasing_id()}
     )
     return {
@@ -104,8 +104,18 @@ def stage_extracts_from_tables(spark: SparkSession, data_dir: str, database: str
 
 def _typed_orders(extract: DataFrame) -> DataFrame:
     """Order extracts as the cleaner expects them: text ids and amounts,
-    ``row_id`` as a number and ``loaded_at`` as a timestamp."""
+    ``row_id`` as a number and ``loaded_at`` as a timestamp.
+
+    Malformed records stay behind in the extract.  Files without a load time or
+    a source file have the record's place in the files instead, so that the
+    first record of an order still wins."""
+    if CORRUPT_RECORD in extract.columns:
+        extract = extract.where(F.col(CORRUPT_RECORD).isNull())
     cols = {}
+    if "loaded_at" not in extract.columns:
+        cols["loaded_at"] = F.lit(None).cast("timestamp")
+    if "source_file" not in extract.columns:
+        cols["source_file"] = F.format_string("%s:%020d", SOURCE_PATH, F.col(SOURCE_ROW).cast("bigint"))
     if dict(extract.dtypes).get("row_id") == "string":
         cols["row_id"] = F.col("row_id").try_cast("bigint")
     if dict(extract.dtypes).get("loaded_at") == "string":

@@ -7,9 +7,12 @@ storage location is given.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.session import materialize
+
 
 def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -39,28 +42,24 @@ def save_table(
     location: str | None = None,
     partition_by: list[str] | None = None,
 ) -> None:
-    """Create or replace a table with the rows of ``df``.
+    """Create or replace a table with the rows of ``df``, which may read the
+    very table it replaces.
 
-    Re-running leaves exactly one copy.  When ``df`` reads the very table it
-    replaces, its rows are first materialised with ``checkpoint()`` in the
-    session's shared checkpoint folder, so replacing cannot lose them.
+    The new rows are complete before the old ones go: a managed table is
+    written beside the old one and takes its name; rows for a given location
+    are first computed in full with ``checkpoint()``.  If that fails, the old
+    table stays as it was.
     """
-    def write(frame: DataFrame) -> None:
-        w = frame.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        if location:
-            w = w.option("path", location)
-        w.saveAsTable(table_name(database, table))
-
-    from ledgerline.session import materialize
-
-    try:
-        write(df)
-    except AnalysisException as exc:
-        if "being read from" not in str(exc) and "UNSUPPORTED_OVERWRITE" not in str(exc):
-            raise
-        write(materialize(df))
+    spark, name = df.sparkSession, table_name(database, table)
+    if location:
+        writer = materialize(df).write.mode("overwrite").option("path", location)
+        (writer.partitionBy(*partition_by) if partition_by else writer).saveAsTable(name)
+        return
+    fresh = table_name(database, f"{table}_{uuid.uuid4().hex[:12]}")
+    writer = df.write
+    (writer.partitionBy(*partition_by) if partition_by else writer).saveAsTable(fresh)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {fresh} RENAME TO {name}")
 
 
 def append_table(df: DataFrame, database: str, table: str, location: str | None = None) -> None:

@@ -7,43 +7,34 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import parse_day_month_year, utc_date
 from ledgerline.functions.numbers import parse_decimal
-from ledgerline.operators.merge import live_rows, merge_partitions
 from ledgerline.streaming.sources import run_to_end, table_stream
 
 
-def start_profit_by_load_day(
-    stream: DataFrame,
-    out_dir: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    watermark: str | None = None,
-):
-    """Distinct landed rows (equal in every column count once), summed per
-    UTC load day in streaming state; each micro-batch merges the changed days
-    into a table partitioned by load month.
+def start_profit_by_load_day(stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
+    """Profit per UTC load day of distinct landed rows (equal in every column
+    count once).
 
-    By default the de-duplication state keeps every row seen.  A
-    ``watermark`` on ``loaded_at`` (copies share it) lets Spark forget rows
-    older than that, bounding the state; rows landing later than the
-    watermark would then be dropped.
+    A micro-batch stores what the report needs of its distinct rows, with a
+    128-bit hash of all columns, in a folder of its own, which a repeated batch
+    replaces.  :func:`profit_by_load_day` drops copies across batches and adds
+    up; no streaming state is kept, and no row is ever too late.
     """
-    if watermark:
-        stream = stream.withWatermark("loaded_at", watermark)
-    rows = stream.dropDuplicates()
-    day = utc_date("loaded_at")
-    per_day = rows.groupBy(day.alias("load_day")).agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.sum(parse_decimal("profit", 2)).cast("decimal(18,2)").alias("total_profit"),
-        F.count(F.when(F.datediff(day, parse_day_month_year("order_date")) > 30, 1)).alias("late_lines"),
-    )
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        rows = batch.withColumn("_month", F.date_format("load_day", "yyyy-MM"))
-        merge_partitions(batch.sparkSession, out_dir, rows, ["load_day"], "_month")
+        day = utc_date("loaded_at")
+        columns = [F.col(c) for c in batch.columns]
+        columns += [c.isNull() for c in columns]  # a hash passes over nulls
+        rows = batch.select(
+            F.xxhash64(*columns).alias("hash_a"),
+            F.xxhash64(F.lit(1), *columns).alias("hash_b"),
+            day.alias("load_day"),
+            parse_decimal("profit", 2).alias("profit"),
+            (F.datediff(day, parse_day_month_year("order_date")) > 30).alias("late"),
+        )
+        rows.dropDuplicates(["hash_a", "hash_b"]).write.mode("overwrite").parquet(f"{out_dir}/epoch={epoch}")
 
     return (
-        per_day.writeStream.outputMode("update")
-        .foreachBatch(sink)
+        stream.writeStream.foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -51,8 +42,11 @@ def start_profit_by_load_day(
 
 
 def profit_by_load_day(spark: SparkSession, out_dir: str) -> DataFrame:
-    return live_rows(spark, out_dir).select(
-        F.col("load_day").cast("date").alias("load_day"), "line_count", "total_profit", "late_lines"
+    rows = spark.read.parquet(out_dir).dropDuplicates(["hash_a", "hash_b"])
+    return rows.groupBy("load_day").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.sum("profit").cast("decimal(18,2)").alias("total_profit"),
+        F.count(F.when(F.col("late"), 1)).alias("late_lines"),
     )
 
 

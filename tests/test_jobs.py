@@ -70,20 +70,20 @@ def test_upsert_keeps_latest_and_reapplying_changes_nothing(spark):
     target = new_work_dir(spark, "upsert-test")
     day1 = spark.createDataFrame([_line(1, 1, "a", "1"), _line(2, 1, "a", "1")], LINE_SCHEMA)
     day2 = spark.createDataFrame([_line(1, 2, "b", "5"), _line(3, 2, "b", "1"), _line(2, 1, "0", "9")], LINE_SCHEMA)
-    loads.upsert_latest(spark, target, day1)
-    loads.upsert_latest(spark, target, day2)
-    first = normalized(spark.read.parquet(target).drop("_bucket").collect())
-    loads.upsert_latest(spark, target, day2)
-    loads.upsert_latest(spark, target, day1)
-    again = normalized(spark.read.parquet(target).drop("_bucket").collect())
+    loads.upsert_batches(day1, target, F.lit("1"))
+    loads.upsert_batches(day2, target, F.lit("2"))
+    first = normalized(loads.current_lines(spark, target).collect())
+    loads.upsert_batches(day2, target, F.lit("2"))
+    loads.upsert_batches(day1, target, F.lit("1"))
+    again = normalized(loads.current_lines(spark, target).collect())
     assert first == again
-    got = {r.row_id: r.quantity for r in spark.read.parquet(target).collect()}
+    got = {r.row_id: r.quantity for r in loads.current_lines(spark, target).collect()}
     assert got == {1: "5", 2: "1", 3: "1"}
 
 
 def test_incremental_load_skips_loaded_files(spark):
     db, location = stages.fresh_database(spark, "incr-test")
-    from ledgerline.sources.catalog import create_database, read_catalog_table
+    from ledgerline.sources.catalog import create_database
 
     create_database(spark, db, location)
     r1 = spark.createDataFrame([_line(1, 1, "a", "1"), _line(1, 1, "a", "1")], LINE_SCHEMA)
@@ -92,7 +92,14 @@ def test_incremental_load_skips_loaded_files(spark):
     loads.load_new_files(spark, db, "t", r1)
     loads.load_new_files(spark, db, "t", r2)
     loads.load_new_files(spark, db, "t", r2)
-    rows = read_catalog_table(spark, db, "t").collect()
+    rows = loads.loaded_rows(spark, db, "t").collect()
+    # What a load leaves behind that stopped before it was recorded.
+    from ledgerline.sources.catalog import append_table
+
+    stopped = spark.createDataFrame([_line(1, 3, "c", "3")], LINE_SCHEMA)
+    append_table(stopped.withColumn("_load", F.lit("stopped")), db, "t")
+    loads.load_new_files(spark, db, "t", stopped)
+    assert loads.loaded_rows(spark, db, "t").where("source_file = 'c'").count() == 1
     assert sorted((r.source_file, r.quantity) for r in rows) == [("a", "1"), ("b", "2")]
 
 

@@ -91,3 +91,16 @@ def test_pivot_has_a_column_per_category(spark, sf_small):
     df = lines.profit_pivot_year_category_at(spark, sf_small)
     cats = {r.category for r in lines.enriched_lines_at(spark, sf_small).select("category").distinct().collect()}
     assert set(df.columns) == {"year"} | cats
+
+
+def test_pivot_of_categories_that_differ_in_case_can_be_written(spark):
+    from ledgerline.session import new_work_dir
+
+    rows = [("Home", 1), ("home", 2), ("Home", 4), (None, 8)]
+    frame = spark.createDataFrame(rows, "category string, profit int").select(
+        "category", F.col("profit").cast("decimal(18,2)").alias("profit"), F.to_date(F.lit("2024-01-02")).alias("order_date")
+    )
+    path = new_work_dir(spark, "pivot")
+    lines.profit_pivot_year_category(frame).write.parquet(path)
+    row = spark.read.parquet(path).first().asDict()
+    assert [int(row[c]) for c in ("Home", "home (2)")] == [5, 2]

@@ -15,6 +15,7 @@ from ledgerline.functions import (
     parse_whole_int,
     trim_spaces,
 )
+from ledgerline.functions.dates import parse_date
 from ledgerline.operators.duplicates import keep_first, merge_by_rules
 from ledgerline.operators.headers import normalize_headers, tidy_name
 from ledgerline.operators.shaping import flatten_nested, trim_text_columns
@@ -83,9 +84,9 @@ def test_fail_mode_raises(spark):
 
 
 def test_phone_and_name(spark):
-    phones = ["098-765[-4]321", "-6181", "7005558730.0", "n/a", None, "00123-555-0001x45"]
+    phones = ["055-12[-3]900", "-7240", "7005558730.0", "n/a", None, "00123-555-0001x45"]
     got = [r[0] for r in one_col(spark, phones).select(clean_phone("v")).collect()]
-    assert got == ["0987654321", "6181", "70055587300", "", None, "00123555000145"]
+    assert got == ["055123900", "7240", "70055587300", "", None, "00123555000145"]
     names = ["o'neil-ray", "José", "123", "Br1sa Oakhurst!!", "NULL", "a  b", "a\tb", None]
     got = [r[0] for r in one_col(spark, names).select(clean_name("v")).collect()]
     assert got == ["Oneilray", "Jos", "", "Brsa Oakhurst", "Null", "A  B", "A\tb", None]
@@ -173,3 +174,35 @@ def test_flatten_sibling_arrays_and_empties(spark):
     clash = spark.createDataFrame([(1, (2,))], "s_a int, s struct<a: int>")
     with pytest.raises(ValueError):
         flatten_nested(clash)
+
+
+def test_numerals_and_dates_end_with_the_text(spark):
+    from ledgerline.functions.numbers import parse_decimal, parse_whole_int
+
+    row = one_col(spark, ["3\n"]).select(parse_decimal("v", 2), parse_whole_int("v"), parse_day_month_year("v")).first()
+    assert tuple(row) == (None, None, None)
+
+
+def test_dates_by_the_first_pattern_that_fits(spark):
+    texts = [" 21/08/2016\t", "1/8/2016", "2021-03-04", "30/2/2021", "", None, "21/08/2016x"]
+    found = one_col(spark, texts).select(parse_date("v", "dd/MM/yyyy", "d/M/yyyy", "yyyy-MM-dd").alias("d")).collect()
+    got = [r.d and (str(r.d.date), r.d.pattern) for r in found]
+    assert got == [("2016-08-21", "dd/MM/yyyy"), ("2016-08-01", "d/M/yyyy"), ("2021-03-04", "yyyy-MM-dd"), None, None, None, None]
+    assert one_col(spark, ["1/8/2016"]).select(parse_date("v")).first()[0] is None
+
+
+def test_failed_replacement_keeps_the_table(spark):
+    from ledgerline.plans.stages import fresh_database
+    from ledgerline.session import new_work_dir
+    from ledgerline.sources.catalog import create_database, read_catalog_table, save_table
+
+    database, place = fresh_database(spark, "replace")
+    create_database(spark, database, place)
+    bad = spark.range(4).select(F.when(F.col("id") == 3, F.raise_error(F.lit("stop"))).otherwise(F.col("id")).alias("id"))
+    for table, location in (("managed", None), ("external", new_work_dir(spark, "external"))):
+        save_table(spark.range(3), database, table, location)
+        with pytest.raises(Exception):
+            save_table(bad, database, table, location)
+        assert read_catalog_table(spark, database, table).count() == 3
+        save_table(read_catalog_table(spark, database, table).where("id > 0"), database, table, location)
+        assert read_catalog_table(spark, database, table).count() == 2

@@ -37,16 +37,16 @@ ORDERS = [
 ]
 
 PRODUCTS = [
-    ("P-1", "Office Supplies", "Paper", 'Note pad, "A4"', "CA", "63.686"),
-    ("P-1", "NULL", "Binders", "Other name", "NY", "81.882"),
+    ("P-1", "Office Supplies", "Paper", 'Note pad, "A4"', "CA", "41.254"),
+    ("P-1", "NULL", "Binders", "Other name", "NY", "58.112"),
     ("P-2", "", "Art", "Pens;\nblue", "CA", "N/A"),
 ]
 
 CUSTOMER_HEADER = ["Customer ID", "Customer Name", "Phone", "Country", "Postal Code"]
 CUSTOMERS = [
-    ["C-1", "Bi1l Donatelli", "098-765[-4]321", "United States", "00501"],
+    ["C-1", "Ma1ra Quillfern", "055-12[-3]900", "United States", "00501"],
     ["C-1", "later copy", "1", "Canada", "1"],
-    ["C-2", "NULL", "-6181", None, "02134"],
+    ["C-2", "NULL", "-7240", None, "02134"],
 ]
 
 
@@ -90,13 +90,13 @@ def test_full_refresh_from_files_and_rerun(spark):
     assert postal["C-2"] == "02134"
 
     products = {r.product_id: r for r in read_catalog_table(spark, db, "product_transformed").collect()}
-    assert products["P-1"].price_per_product == D("72.784000")
+    assert products["P-1"].price_per_product == D("49.683000")
     assert products["P-1"].category == "Office Supplies"
     assert products["P-2"].price_per_product is None
 
     customers = {r.customer_id: r for r in read_catalog_table(spark, db, "customer_transformed").collect()}
-    assert customers["C-1"].customer_name == "Bil Donatelli" and customers["C-1"].phone == "0987654321"
-    assert customers["C-2"].phone == "6181"
+    assert customers["C-1"].customer_name == "Mara Quillfern" and customers["C-1"].phone == "055123900"
+    assert customers["C-2"].phone == "7240"
 
     orders = {r.order_id: r for r in read_catalog_table(spark, db, "enriched_orders").collect()}
     assert orders["O-1"].order_date == datetime.date(2016, 8, 21)

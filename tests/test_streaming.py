@@ -2,6 +2,7 @@
 the stream is stopped and restarted part-way; message parsing equals a
 brute-force check with Python's json module."""
 
+import datetime
 import json
 import os
 
@@ -134,23 +135,38 @@ def test_enriched_stream_keeps_every_line(spark, sf_mid):
     assert enriched.where("category is null or country is null or customer_name is null").count() == 0
 
 
-def test_generous_watermark_changes_nothing(spark, sf_mid):
-    work = new_work_dir(spark, "watermark")
-    q = messages.start_hourly_counts(
-        table_stream(spark, f"{sf_mid}/order_messages.parquet"), f"{work}/hours", f"{work}/ck",
-        watermark="36500 days",
-    )
-    run_to_end(q)
-    with_wm = messages.hourly_counts(spark, f"{work}/hours")
-    assert rows_of(with_wm) == rows_of(messages.stream_hourly_message_counts_at(spark, sf_mid))
-    q = landing.start_profit_by_load_day(
-        table_stream(spark, f"{sf_mid}/order_lines.parquet"), f"{work}/days", f"{work}/ck2",
-        watermark="36500 days",
-    )
-    run_to_end(q)
-    assert rows_of(landing.profit_by_load_day(spark, f"{work}/days")) == rows_of(
-        landing.stream_profit_by_load_day_at(spark, sf_mid)
-    )
+def _stream_in_turns(spark, rows, schema, start, read):
+    """Each row in a micro-batch of its own."""
+    work = new_work_dir(spark, "turns")
+    for row in rows:
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(f"{work}/in")
+        run_to_end(start(table_stream(spark, f"{work}/in"), f"{work}/out", f"{work}/ck"))
+    return read(spark, f"{work}/out").collect()
+
+
+def test_messages_without_key_or_status_across_batches(spark):
+    at = datetime.datetime(2024, 5, 1, 10, tzinfo=datetime.timezone.utc)
+    schema = "message_id bigint, received_at timestamp, message_key string, payload string"
+    # Payloads made up for the test.
+    first = (1, at, None, '{"order_id": "A", "status": "new", "lines": []}')
+    later = (2, at + datetime.timedelta(minutes=1), None, '{"order_id": "A", "customer_id": "C"}')
+    (hour,) = _stream_in_turns(spark, [first, later], schema, messages.start_hourly_counts, messages.hourly_counts)
+    assert (hour.message_count, hour.corrupt_count, hour.distinct_orders) == (2, 0, 0)
+    (order,) = _stream_in_turns(spark, [first, later], schema, messages.start_order_state, messages.stored_order_state)
+    assert (order.last_message_id, order.status, order.customer_id) == (2, None, "C")
+
+
+def test_payloads_of_the_wrong_shape_are_corrupt(spark):
+    # Deliberately malformed payloads, made up for the test.
+    bad = [
+        '{"order_id": 5}', '{"order_id": "A", "status": {"a": 1}}', '{"order_id": "A", "lines": [{"price": "1.5"}]}',
+        '{"order_id": "A", "lines": [{"quantity": "two"}]}', '{"order_id": "A"} {"order_id": "B"}', '{"order_id": "A"} x',
+        "{'order_id': 'A'}", '{"order_id": "A", "lines": {}}', '[{"order_id": "A"}]', "", "null", "{}", None,
+    ]
+    good = ['{"order_id": "A"}', ' {"order_id": "A", "coupon": {"price": "x"}, "lines": [{"price": 1, "quantity": 2}, {"price": 1.25}]} ']
+    rows = spark.createDataFrame([(i, p) for i, p in enumerate(bad + good)], "message_id int, payload string")
+    verdicts = [r.is_corrupt for r in feeds.parse_messages(rows).orderBy("message_id").collect()]
+    assert verdicts == [True] * len(bad) + [False] * len(good)
 
 
 def test_profit_by_load_day_matches_reference_sql(spark, sf_mid):
