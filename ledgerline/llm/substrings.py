@@ -103,9 +103,12 @@ def duplicate_spans(docs: DataFrame) -> DataFrame:
     blocks = stored(_blocks(docs), "blocks")
     met = blocks.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     blocks = stored(blocks.join(met.select("anchor"), "anchor"), "shared-blocks")
-    reference = blocks.groupBy("anchor", "content").agg(F.min("id").alias("first"))
+    # `content` covers the anchor, so rows are dealt by it alone: a passage that
+    # stands in many different surroundings doesn't gather in one task.
+    reference = blocks.groupBy("content").agg(F.min("id").alias("first"), F.min("anchor").alias("anchor"))
     differing = reference.groupBy("anchor").agg((F.count("*") > 1).alias("differs"))
-    factored = stored(blocks.join(reference.join(differing, "anchor"), ["anchor", "content"]), "factored")
+    reference = stored(reference.join(differing, "anchor").select("content", "first", "differs"), "reference")
+    factored = stored(blocks.select("content", "id", "start", "size").join(reference, "content"), "factored")
     factors = factored.where("id > first").select("id", "start", "size")
 
     windows = _windows(docs, factored.where("id = first and differs"))
