@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from ledgerline.functions.dates import parse_day_month_year
+from ledgerline.functions.dates import parse_date, parse_day_month_year
 from ledgerline.functions.numbers import parse_decimal, parse_whole_int
 from ledgerline.functions.text import UNKNOWN_LABELS, clean_name, clean_phone, fill_unknown
 from ledgerline.operators.duplicates import keep_first, merge_by_rules
@@ -147,3 +147,18 @@ def merge_duplicates_at(spark: SparkSession, data_dir: str) -> DataFrame:
         rows, ["row_id"], ORDER_LINE_MERGE_RULES, order_by=["loaded_at", "source_file"],
         sum_scale=4, avg_scale=6, unique_order=True,
     )
+
+
+def parse_date_patterns_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order and ship dates read by the first fitting pattern, ISO dates
+    included, with the pattern that fitted."""
+    patterns = ("dd/MM/yyyy", "d/M/yyyy", "yyyy-MM-dd")
+    parsed = read_table(spark, data_dir, "order_lines").select(
+        "row_id", "source_file",
+        parse_date("order_date", *patterns).alias("ordered"), parse_date("ship_date", *patterns).alias("shipped"),
+    )
+    return parsed.select(
+        "row_id", "source_file",
+        F.col("ordered.date").alias("order_date"), F.col("ordered.pattern").alias("order_pattern"),
+        F.col("shipped.date").alias("ship_date"), F.col("shipped.pattern").alias("ship_pattern"),
+    )

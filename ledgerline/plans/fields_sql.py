@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the field-level jobs of
 :mod:`ledgerline.plans.fields`."""
 
-from ledgerline.plans.retail_sql import dmy_date, label, name_case, numeral, whole_int
+from ledgerline.plans.retail_sql import dmy_date, label, name_case, numeral, strip_edges, whole_int
 
 TRIM_COLUMNS_SQL = """
 SELECT row_id, trim(order_id, ' ') AS order_id, trim(order_date, ' ') AS order_date,
@@ -120,3 +120,26 @@ SELECT table_name AS source_table, CAST(ordinal_position AS INTEGER) AS position
 FROM information_schema.columns
 WHERE table_name IN ('customer_rows', 'product_rows')
 """
+
+
+def _by_pattern(x: str, result: str) -> str:
+    """``result`` ('day' or 'pattern') of the first pattern that fits ``x``."""
+    tried = [
+        ("dd/MM/yyyy", "[0-9]{2}/[0-9]{2}/[0-9]{4}", "%d/%m/%Y"),
+        ("d/M/yyyy", "[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", "%d/%m/%Y"),
+        ("yyyy-MM-dd", "[0-9]{4}-[0-9]{2}-[0-9]{2}", "%Y-%m-%d"),
+    ]
+    text = strip_edges(x)
+    cases = ""
+    for pattern, shape, form in tried:
+        day = f"CAST(try_strptime({text}, '{form}') AS DATE)"
+        found = day if result == "day" else f"'{pattern}'"
+        cases += f" WHEN regexp_full_match({text}, '{shape}') AND {day} IS NOT NULL THEN {found}"
+    return f"(CASE{cases} END)"
+
+
+PARSE_DATE_PATTERNS_SQL = f"""
+SELECT row_id, source_file, {_by_pattern('order_date', 'day')} AS order_date, {_by_pattern('order_date', 'pattern')} AS order_pattern,
+       {_by_pattern('ship_date', 'day')} AS ship_date, {_by_pattern('ship_date', 'pattern')} AS ship_pattern
+FROM order_lines
+"""

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from ledgerline.functions.numbers import strip_edges
 from ledgerline.plans.retail import (
     MONEY,
     attach_dimensions,
@@ -403,6 +404,32 @@ def ship_delay_by_mode(lines: DataFrame) -> DataFrame:
     )
 
 
+#: Days from order to shipment that each ship mode promises.
+PROMISED_DAYS = {"Same Day": 0, "First Class": 2, "Second Class": 4, "Standard Class": 6}
+
+
+def shipping_sla_by_region(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """Lines shipped later than their mode promises, per customer region and
+    ship mode.  A line is judged if its mode is known and it has both dates.
+
+    Lines are counted by customer before the regions are attached, so the join
+    sees a few rows for each customer.
+    """
+    text = F.lower(strip_edges("ship_mode"))
+    mode, promised = F.lit(None).cast("string"), F.lit(None).cast("int")
+    for name, days in PROMISED_DAYS.items():
+        mode = F.when(text == name.lower(), name).otherwise(mode)
+        promised = F.when(text == name.lower(), days).otherwise(promised)
+    days_late = F.datediff("ship_date", "order_date") - promised
+    measures = ["line_count", "judged_lines", "late_lines"]
+    by_customer = lines.groupBy("customer_id", mode.alias("ship_mode")).agg(
+        F.count(F.lit(1)).alias("line_count"), F.count(days_late).alias("judged_lines"), F.count_if(days_late > 0).alias("late_lines")
+    )
+    placed = by_customer.join(customers.select("customer_id", "region"), "customer_id", "left")
+    totals = placed.groupBy("region", "ship_mode").agg(*[F.sum(c).alias(c) for c in measures])
+    return totals.withColumn("late_share", ratio(F.col("late_lines"), F.col("judged_lines")))
+
+
 def discount_band(col: str = "discount") -> Column:
     d = F.col(col)
     return (
@@ -598,6 +625,11 @@ def ship_delay_by_mode_at(spark, data_dir):
     return ship_delay_by_mode(clean_lines_at(spark, data_dir))
 
 
+def shipping_sla_by_region_at(spark, data_dir):
+    customers, _ = dimension_inputs(spark, data_dir, customer_columns=("region",))
+    return shipping_sla_by_region(clean_lines_at(spark, data_dir), customers)
+
+
 def discount_band_profit_at(spark, data_dir):
     return discount_band_profit(clean_lines_at(spark, data_dir))
 

@@ -213,3 +213,17 @@ SELECT g.customer_id, g.order_count, l.last_order_date,
        (DATE '2025-01-01' - l.last_order_date) > g.avg_gap_days * 2 AS at_risk
 FROM g JOIN l USING (customer_id)
 """
+
+_DAYS = "(ship_date - order_date)"
+_MODE = "regexp_replace(lower(ship_mode), '^[ \\t]+|[ \\t]+$', '', 'g')"
+
+SHIPPING_SLA_BY_REGION_SQL = f"""
+WITH p(ship_mode, days) AS (VALUES ('Same Day', 0), ('First Class', 2), ('Second Class', 4), ('Standard Class', 6)),
+l AS (SELECT customer_id, order_date, ship_date, {_MODE} AS mode FROM ({CLEAN_ORDER_LINES_SQL})),
+c AS (SELECT customer_id, region FROM ({CLEAN_CUSTOMERS_SQL})),
+j AS (SELECT c.region, p.ship_mode, {_DAYS} - p.days AS late
+      FROM l LEFT JOIN c ON l.customer_id = c.customer_id LEFT JOIN p ON lower(p.ship_mode) = l.mode),
+g AS (SELECT region, ship_mode, count(*) AS line_count, count(late) AS judged_lines,
+             count(*) FILTER (late > 0) AS late_lines FROM j GROUP BY region, ship_mode)
+SELECT *, {exact_ratio('late_lines', 'judged_lines')} AS late_share FROM g
+"""

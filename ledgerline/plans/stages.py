@@ -102,7 +102,7 @@ def stage_extracts_from_tables(spark: SparkSession, data_dir: str, database: str
 
 # ---------------------------------------------------------------- stage 2
 
-def _typed_orders(extract: DataFrame) -> DataFrame:
+def typed_orders(extract: DataFrame) -> DataFrame:
     """Order extracts as the cleaner expects them: text ids and amounts,
     ``row_id`` as a number and ``loaded_at`` as a timestamp.
 
@@ -133,9 +133,17 @@ def curate_tables(spark: SparkSession, database: str) -> None:
     def table(name: str) -> DataFrame:
         return read_catalog_table(spark, database, name)
 
-    save_table(retail.clean_orders(_typed_orders(table("order_extracts"))), database, "order_transformed")
+    save_table(retail.clean_orders(typed_orders(table("order_extracts"))), database, "order_transformed")
     save_table(retail.clean_products(table("product_extracts")), database, "product_transformed")
     save_table(retail.clean_customers(table("customer_extracts")), database, "customer_transformed")
+    enrich_tables(spark, database)
+
+
+def enrich_tables(spark: SparkSession, database: str) -> None:
+    """The second half of the curate stage: dimensions, enriched orders and
+    profit aggregates from the stored cleaned tables."""
+    def table(name: str) -> DataFrame:
+        return read_catalog_table(spark, database, name)
 
     orders, products, customers = (
         table("order_transformed"), table("product_transformed"), table("customer_transformed")

@@ -14,6 +14,7 @@ CASES = [
     ("clean_phone_at", "CLEAN_PHONE_SQL"),
     ("clean_name_at", "CLEAN_NAME_SQL"),
     ("parse_date_at", "PARSE_DATE_SQL"),
+    ("parse_date_patterns_at", "PARSE_DATE_PATTERNS_SQL"),
     ("round_money_at", "ROUND_MONEY_SQL"),
     ("order_year_at", "ORDER_YEAR_SQL"),
     ("dedup_keep_first_at", "DEDUP_KEEP_FIRST_SQL"),

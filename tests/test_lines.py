@@ -23,6 +23,7 @@ CASES = [
     ("profit_by_country_at", "PROFIT_BY_COUNTRY_SQL"),
     ("segment_profit_share_at", "SEGMENT_PROFIT_SHARE_SQL"),
     ("ship_delay_by_mode_at", "SHIP_DELAY_BY_MODE_SQL"),
+    ("shipping_sla_by_region_at", "SHIPPING_SLA_BY_REGION_SQL"),
     ("discount_band_profit_at", "DISCOUNT_BAND_PROFIT_SQL"),
     ("order_totals_at", "ORDER_TOTALS_SQL"),
     ("product_pair_orders_at", "PRODUCT_PAIR_ORDERS_SQL"),
