@@ -14,6 +14,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from ledgerline.plans import (
+    changes,
     entities,
     feeds,
     fields,
@@ -23,11 +24,14 @@ from ledgerline.plans import (
     publishing,
     quality,
     retail,
+    retention,
     stages,
 )
 from ledgerline.streaming import landing, messages
 
-_MODULES = (retail, fields, lines, quality, stages, publishing, feeds, loads, entities, learning, messages, landing)
+_MODULES = (
+    retail, fields, lines, quality, changes, retention, stages, publishing, feeds, loads, entities, learning, messages, landing,
+)
 
 
 def ready_made_jobs() -> dict[str, object]:

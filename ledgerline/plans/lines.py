@@ -62,6 +62,10 @@ def clean_lines_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_order_lines(read_table(spark, data_dir, "order_lines"))
 
 
+def customer_names_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dimension_inputs(spark, data_dir, customer_columns=("customer_name",))[0]
+
+
 # ---------------------------------------------------------------- helpers
 
 def money_sum(col: str) -> Column:
@@ -132,61 +136,60 @@ def profit_pivot_year_category(enriched: DataFrame, categories: list[str] | None
     return out.toDF(*names).orderBy("year")
 
 
-def top_customers_per_year(enriched: DataFrame, k: int = 10) -> DataFrame:
+def with_names(per_id: DataFrame, dimension: DataFrame, key: str, *names: str) -> DataFrame:
+    """Attach labelled attributes to measures already added up by ``key``, so
+    the join sees one row per id instead of every line."""
+    return label_unknowns(per_id.join(dimension.select(key, *names), key, "left"))
+
+
+def top_customers_per_year(lines: DataFrame, customers: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most profitable customers of each order year.
 
     Ties go to the smaller customer id; ranks have no gaps.  Spark applies the
     rank limit inside each map task before the shuffle.
     """
     per = (
-        enriched.where(F.col("order_date").isNotNull() & F.col("customer_id").isNotNull())
+        lines.where(F.col("order_date").isNotNull() & F.col("customer_id").isNotNull())
         .withColumn("year", F.year("order_date"))
         .groupBy("year", "customer_id")
-        .agg(money_sum_or_zero("profit").alias("total_profit"), F.max("customer_name").alias("customer_name"))
+        .agg(money_sum_or_zero("profit").alias("total_profit"))
     )
     w = Window.partitionBy("year").orderBy(F.col("total_profit").desc(), F.col("customer_id"))
-    return (
-        per.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select("year", "rank", "customer_id", "customer_name", "total_profit")
+    top = per.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return with_names(top, customers, "customer_id", "customer_name").select(
+        "year", "rank", "customer_id", "customer_name", "total_profit"
     )
 
 
-def top_products_by_profit(enriched: DataFrame, k: int = 20) -> DataFrame:
+def top_products_by_profit(lines: DataFrame, products: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` products with the highest total profit (a distributed top-k)."""
     per = (
-        enriched.where(F.col("product_id").isNotNull())
+        lines.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
-        .agg(
-            money_sum_or_zero("profit").alias("total_profit"),
-            F.sum("quantity").cast("bigint").alias("total_quantity"),
-            F.max("product_name").alias("product_name"),
-            F.max("category").alias("category"),
-        )
+        .agg(money_sum_or_zero("profit").alias("total_profit"), F.sum("quantity").cast("bigint").alias("total_quantity"))
     )
     order = [F.col("total_profit").desc(), F.col("product_id")]
     top = per.orderBy(*order).limit(k)
     # ``top`` holds at most k rows, so numbering them in one partition is cheap.
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-    return ranked.select(
+    return with_names(ranked, products, "product_id", "product_name", "category").select(
         "rank", "product_id", "product_name", "category", "total_profit", "total_quantity"
     )
 
 
-def loss_making_products(enriched: DataFrame) -> DataFrame:
+def loss_making_products(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Products whose lines lose money in total."""
     per = (
-        enriched.where(F.col("product_id").isNotNull())
+        lines.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(
-            F.max("category").alias("category"),
             F.count(F.lit(1)).alias("line_count"),
             money_sum("price").alias("revenue"),
             money_sum("profit").alias("total_profit"),
             ratio(F.sum("discount"), F.count("discount")).alias("avg_discount"),
         )
     )
-    return per.where(F.col("total_profit") < 0).select(
+    return with_names(per.where(F.col("total_profit") < 0), products, "product_id", "category").select(
         "product_id", "category", "line_count", "revenue", "total_profit", "avg_discount"
     )
 
@@ -226,30 +229,34 @@ def category_profit_yoy(enriched: DataFrame) -> DataFrame:
 REFERENCE_DATE = datetime.date(2025, 1, 1)
 
 
-def customer_rfm(enriched: DataFrame, as_of: datetime.date = REFERENCE_DATE) -> DataFrame:
+def rfm_measures(lines: DataFrame, as_of: datetime.date = REFERENCE_DATE) -> DataFrame:
     """Recency (days to ``as_of``), frequency (distinct orders) and monetary
     value (sum of prices) per customer."""
-    lines = enriched.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    lines = lines.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
     return (
         lines.groupBy("customer_id")
         .agg(
-            F.max("customer_name").alias("customer_name"),
             F.max("order_date").alias("last_order_date"),
             F.countDistinct("order_id").alias("frequency"),
             money_sum("price").alias("monetary"),
         )
         .withColumn("recency_days", F.datediff(F.lit(as_of), F.col("last_order_date")))
-        .select("customer_id", "customer_name", "last_order_date", "recency_days", "frequency", "monetary")
     )
 
 
-def customer_order_history(enriched: DataFrame) -> DataFrame:
+def customer_rfm(lines: DataFrame, customers: DataFrame, as_of: datetime.date = REFERENCE_DATE) -> DataFrame:
+    """:func:`rfm_measures` with the customers' names."""
+    return with_names(rfm_measures(lines, as_of), customers, "customer_id", "customer_name").select(
+        "customer_id", "customer_name", "last_order_date", "recency_days", "frequency", "monetary"
+    )
+
+
+def customer_order_history(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """First and last order date, orders, lines and lifetime profit per customer."""
-    return (
-        enriched.where(F.col("customer_id").isNotNull())
+    per = (
+        lines.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
-            F.max("customer_name").alias("customer_name"),
             F.min("order_date").alias("first_order_date"),
             F.max("order_date").alias("last_order_date"),
             F.countDistinct("order_id").alias("order_count"),
@@ -257,6 +264,9 @@ def customer_order_history(enriched: DataFrame) -> DataFrame:
             money_sum("profit").alias("lifetime_profit"),
         )
     )
+    return with_names(per, customers, "customer_id", "customer_name").select(
+        "customer_id", "customer_name", "first_order_date", "last_order_date", "order_count", "line_count", "lifetime_profit"
+    )
 
 
 def cohort_retention(enriched: DataFrame) -> DataFrame:
@@ -573,15 +583,17 @@ def profit_pivot_year_category_at(spark, data_dir):
 
 
 def top_customers_per_year_at(spark, data_dir):
-    return top_customers_per_year(enriched_lines_at(spark, data_dir))
+    return top_customers_per_year(clean_lines_at(spark, data_dir), customer_names_at(spark, data_dir))
 
 
 def top_products_by_profit_at(spark, data_dir):
-    return top_products_by_profit(enriched_lines_at(spark, data_dir))
+    _, products = dimension_inputs(spark, data_dir, product_columns=("product_name", "category"))
+    return top_products_by_profit(clean_lines_at(spark, data_dir), products)
 
 
 def loss_making_products_at(spark, data_dir):
-    return loss_making_products(enriched_lines_at(spark, data_dir))
+    _, products = dimension_inputs(spark, data_dir, product_columns=("category",))
+    return loss_making_products(clean_lines_at(spark, data_dir), products)
 
 
 def monthly_profit_running_total_at(spark, data_dir):
@@ -593,11 +605,11 @@ def category_profit_yoy_at(spark, data_dir):
 
 
 def customer_rfm_at(spark, data_dir):
-    return customer_rfm(enriched_lines_at(spark, data_dir))
+    return customer_rfm(clean_lines_at(spark, data_dir), customer_names_at(spark, data_dir))
 
 
 def customer_order_history_at(spark, data_dir):
-    return customer_order_history(enriched_lines_at(spark, data_dir))
+    return customer_order_history(clean_lines_at(spark, data_dir), customer_names_at(spark, data_dir))
 
 
 def cohort_retention_at(spark, data_dir):
@@ -609,8 +621,7 @@ def repeat_purchase_gaps_at(spark, data_dir):
 
 
 def namesake_customers_at(spark, data_dir):
-    customers, _ = dimension_inputs(spark, data_dir, customer_columns=("customer_name",))
-    return namesake_customers(customers)
+    return namesake_customers(customer_names_at(spark, data_dir))
 
 
 def profit_by_country_at(spark, data_dir):
