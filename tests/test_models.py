@@ -65,10 +65,9 @@ def test_kmeans_assigns_nearest_centre(spark, sf_mid):
 
 
 def test_segment_classifier_on_held_out_customers(spark, sf_mid):
-    """Held-out accuracy is at least that of always answering the training
-    majority, within one standard error (segments in these tables carry
-    little behavioural signal, so the prior is the bar to meet)."""
-    features = learning.customer_features(enriched_lines_at(spark, sf_mid))
+    """Held-out customers are recognised far more often than by always
+    answering the training majority."""
+    features = learning.customer_features_at(spark, sf_mid).checkpoint()
     known = features.where(F.col("segment").isNotNull())
     train, test = known.randomSplit([0.75, 0.25], seed=7)
     model = learning.segment_model(train)
@@ -77,8 +76,7 @@ def test_segment_classifier_on_held_out_customers(spark, sf_mid):
     accuracy = sum(labels[int(r.prediction)] == r.segment for r in scored) / len(scored)
     top = max(train.groupBy("segment").count().collect(), key=lambda r: r["count"]).segment
     majority = sum(r.segment == top for r in scored) / len(scored)
-    se = (majority * (1 - majority) / len(scored)) ** 0.5
-    assert accuracy >= majority - se
+    assert accuracy >= majority + 0.2, (accuracy, majority)
 
 
 def test_segment_labels_are_canonical(spark):
