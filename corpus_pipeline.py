@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, folder of landed tables) and returns a
 DataFrame; its result is stored as Parquet before the next one reads it.
+
+Rows that repeat a doc_id are one document, as are rows without a doc_id that
+hold the same text.
 """
 
 from __future__ import annotations
@@ -18,10 +21,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return toxicity.drop_toxic(docs, toxicity.landed_grammar(spark, docs, folder))
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_document``, a key of every document that is never null.
+    Documents without a doc_id have a hash of their text, above usual ids."""
+    made = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(2**62)
+    return docs.withColumn("_document", F.coalesce(F.col("doc_id").cast("long"), made))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of every group of near copies."""
-    kept = minhash.near_duplicate_groups(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep the first document of every group of near copies, in one row.
+    Documents without words stay."""
+    keyed = _keyed(docs)
+    groups = minhash.near_duplicate_groups(keyed.select(F.col("_document").alias("doc_id"), "text"))
+    kept = groups.where("kept").select(F.col("doc_id").alias("_document"))
+    return keyed.join(kept, "_document", "left_semi").dropDuplicates(["_document"]).select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,11 +44,15 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their share of
-    words.  A document taken twice is there twice."""
-    copies = mixing.mix_documents(docs, weights=[3, 1, 2]).where("copies > 0")
-    taken = copies.select(F.col("doc_id"), F.array_repeat(F.lit(True), F.col("copies").cast("int")).alias("taken"))
-    joined = docs.join(taken, "doc_id")
-    return joined.select(*[docs[c] for c in docs.columns], F.explode(taken["taken"]).alias("_copy")).drop("_copy")
+    words.  A document taken twice is there twice; the rows of one document in
+    a source are taken together."""
+    keyed = _keyed(docs)
+    sizes = mixing.word_counts(keyed.select(F.col("_document").alias("doc_id"), "source", "text"))
+    sizes = sizes.groupBy("doc_id", "source").agg(F.sum("size").alias("size"))
+    mixed = mixing.mix_sizes(sizes, weights=[3, 1, 2]).where("copies > 0")
+    taken = mixed.select("doc_id", "source", F.array_repeat(F.lit(True), F.col("copies").cast("int")).alias("taken"))
+    same = (keyed["_document"] == taken["doc_id"]) & keyed["source"].eqNullSafe(taken["source"])
+    return keyed.join(taken, same).select(*[keyed[c] for c in docs.columns], F.explode(taken["taken"]).alias("_copy")).drop("_copy")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

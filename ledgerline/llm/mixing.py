@@ -142,7 +142,12 @@ def mix_documents(docs: DataFrame, weights: list[int], share: float = 1.5, most:
     ``taken`` is the number of words that the mix takes from the document,
     repeats counted.  Documents without words are never taken.
     """
-    sizes = stored(word_counts(docs), "sizes")
+    return mix_sizes(word_counts(docs), weights, share, most)
+
+
+def mix_sizes(sizes: DataFrame, weights: list[int], share: float = 1.5, most: float = 2.0) -> DataFrame:
+    """``mix_documents`` for documents whose (doc_id, source, size) is known."""
+    sizes = stored(sizes, "sizes")
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = stored(proportional_targets(totals, weights, share, most), "targets")
     return mix_to_targets(sizes, targets).select(

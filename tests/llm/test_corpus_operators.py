@@ -299,3 +299,22 @@ def test_pipeline_applies_every_decision(spark):
     assert docs.where("text rlike 'token = .[0-9a-f]{40}'").count() == 0
     assert corpus_pipeline.STAGES[-1][1](spark, docs, folder).count() == sizes[3]
     assert corpus_pipeline.STAGES[0][1](spark, docs.limit(0), folder).count() == 0
+
+
+def test_pipeline_stages_with_repeated_rows_and_missing_ids(spark):
+    import corpus_pipeline
+
+    stages, folder = dict(corpus_pipeline.STAGES), os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    one, two, three = (" ".join(f"{letter}{i}" for i in range(40)) for letter in "abc")
+    rows = [(1, one, "x"), (1, one, "x"), (2, two, "x"), (None, three, None), (None, three, None), (None, one, "y"), (None, None, None), (3, None, "y"), (4, "", "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+
+    apart = stages["near duplicates"](spark, docs, folder).collect()
+    expected = [(1, one), (2, two), (None, three), (None, None), (3, None), (4, "")]
+    assert Counter((r.doc_id, r.text) for r in apart) == Counter(expected)
+
+    # With these sizes every source should reach 1.5 times its words, so all documents with words are taken.
+    taken = Counter((r.doc_id, r.text, r.source) for r in stages["mixing"](spark, docs, folder).collect())
+    assert set(taken) == {row for row in rows if row[1]}
+    for document, times in taken.items():
+        assert times % rows.count(document) == 0 and times <= 2 * rows.count(document)
