@@ -22,6 +22,7 @@ nothing but links comes out of that.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -110,21 +111,37 @@ def estimate(bits: Column, other: Column) -> Column:
     return (agreeing - 0.25) / 0.75  # two unequal minima agree in two bits one time in four
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """(doc_id, text) with compressed texts (null: empty).  All texts are
+    shuffled to meet their candidates, and that takes a third less room this way."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                packed = [zlib.compress((text.as_py() or "").encode(), 1) for text in part.column(1)]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(packed, pa.binary())], ["doc_id", "text"])
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, text binary")
+
+
 def confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The (a, b) of ``pairs`` whose texts' full shingle sets are alike."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = _packed(docs)
     both = pairs.join(texts.withColumnsRenamed({"doc_id": "b", "text": "text_b"}), "b").join(
         texts.withColumnsRenamed({"doc_id": "a", "text": "text_a"}), "a"
     )
 
+    def set_of(packed: pa.Scalar) -> np.ndarray:
+        return shingle_sets(pa.array([zlib.decompress(packed.as_py()).decode()], pa.string()))[0]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, ours = None, None  # rows come sorted by `a`, which many pairs share
         for batch in batches:
             keep = []
-            for i, (a, text_a) in enumerate(zip(batch.column(0), batch.column(2))):
+            for a, text_a, text_b in zip(*(batch.column(i) for i in (0, 2, 3))):
                 if a.as_py() != last:
-                    last, ours = a.as_py(), shingle_sets(pa.array([text_a.as_py()], pa.string()))[0]
-                theirs = shingle_sets(batch.column(3).slice(i, 1))[0]
+                    last, ours = a.as_py(), set_of(text_a)
+                theirs = set_of(text_b)
                 common = len(np.intersect1d(ours, theirs, assume_unique=True))
                 keep.append(100 * common >= LIKE * (len(ours) + len(theirs) - common))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
