@@ -206,20 +206,25 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         .groupBy("band").agg(F.max_by("component", F.struct("texts", "component")).alias("largest"), F.sum("texts").alias("texts"), F.count("*").alias("groups"))
         .where("groups > 1 and texts > 2")
     )
-    split = stored(placed.join(largest.select("band", "largest"), "band"), "apart")
-    # These meet on their full sets at once, so only links come out of the join.
-    full = stored(full_sets(docs.join(split.select("doc_id").distinct(), "doc_id", "left_semi")), "full-sets")
-    split = split.join(bits.join(full, "doc_id"), "doc_id")
-    sides = [split.select("band", *[F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "component", "largest", "bits", "shingles")]) for x in "ab"]
-    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    alike = 100 * common >= LIKE * (F.size("shingles_a") + F.size("shingles_b") - common)
+    split = stored(placed.join(largest.select("band", "largest"), "band").join(bits, "doc_id"), "apart")
+    sides = [split.select(*[F.col(c).alias(f"{c}_{x}") for c in ("band", "doc_id", "component", "largest", "bits")]) for x in "ab"]
+    sides[0] = sides[0].where("component_a <> largest_a")
     met = (
-        (sides[0]["band"] == sides[1]["band"])
+        (F.col("band_a") == F.col("band_b"))
         & (F.col("component_a") != F.col("component_b"))
         & ((F.col("component_b") == F.col("largest_b")) | (F.col("doc_id_a") < F.col("doc_id_b")))
-        & F.when(likely, alike).otherwise(False)
     )
-    more = sides[0].where("component_a <> largest_a").join(sides[1], met).select(*_pair(F.col("doc_id_a"), F.col("doc_id_b")))
+    # Only texts with a likely partner need their full sets.  These meet on them
+    # at once, so nothing but links comes out of the join.
+    near = [
+        stored(side.join(other, met & likely, "left_semi"), "likely") for side, other in (sides, reversed(sides))
+    ]
+    wanted = near[0].select(F.col("doc_id_a").alias("doc_id")).union(near[1].select("doc_id_b")).distinct()
+    full = stored(full_sets(docs.join(wanted, "doc_id", "left_semi")), "full-sets")
+    whole = [side.join(full.toDF(f"doc_id_{x}", f"shingles_{x}"), f"doc_id_{x}") for side, x in zip(near, "ab")]
+    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    alike = 100 * common >= LIKE * (F.size("shingles_a") + F.size("shingles_b") - common)
+    more = whole[0].join(whole[1], met & F.when(likely, alike).otherwise(False)).select(*_pair(F.col("doc_id_a"), F.col("doc_id_b")))
     more = stored(more.distinct(), "more-links")
     if not more.isEmpty():
         groups = _joined(links.unionByName(more))
