@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.minhash import near_duplicate_groups
 from ledgerline.llm.tables import by_row, landed, stored
 
 INSULTS = """
@@ -122,13 +123,20 @@ class Grammar:
         return 1 - clean
 
 
+def _once(labelled: DataFrame) -> DataFrame:
+    """``labelled`` (text, toxic) with near copies of the same label counted
+    once: of each group, the text with the least hash stays."""
+    keyed = labelled.select(F.xxhash64("text").alias("doc_id"), "text", "toxic")
+    texts = stored(keyed.select("doc_id", "text").dropDuplicates(["doc_id"]), "labelled-texts")
+    groups = near_duplicate_groups(texts).select("doc_id", "component_id")
+    first = keyed.select("doc_id", "toxic").distinct().join(groups, "doc_id").groupBy("component_id", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    return texts.join(first, "doc_id").select("text", "toxic")
+
+
 def _stems(labelled: DataFrame) -> Iterable[str]:
     """Stems that set the abusive ones of ``labelled`` (text, toxic) apart."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1))
-    # Near copies count once: they agree in the least hash of their long words, which few other texts share.
-    least = F.array_min(F.transform(F.filter("words", lambda w: F.length(w) >= 9), lambda w: F.xxhash64(w)))
-    once = labelled.select("text", "toxic", words.alias("words")).dropDuplicates(["words"])
-    once = once.withColumn("least", F.coalesce(least, F.xxhash64("text"))).dropDuplicates(["least"])
+    once = _once(labelled).select("toxic", words.alias("words"))
 
     def starts(letters: int) -> Column:
         longer = F.filter("words", lambda w: F.length(w) > letters)

@@ -261,6 +261,19 @@ def test_grammar_reads_clauses():
     assert grammar.score(None) == grammar.score("") == 0 and grammar.score("such trash") >= 0.7
 
 
+def test_only_near_copies_count_once_among_labelled_texts(spark):
+    # Texts below are made up for the test.  All of them share their only long word.
+    rng = random.Random(5)
+    prose = lambda: ["".join(rng.choices("abcdefgh", k=3)) for _ in range(40)]
+    apart = [" ".join(["information", "blarg", *prose()]) for _ in range(8)]
+    base = ["information", "zorgle", *prose()]
+    copies = [" ".join([*base, f"x{i}"]) for i in range(8)]
+    rows = [(i, text, 1) for i, text in enumerate(apart + copies)] + [(99, " ".join(["information", *prose()]), 0)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    learned = [toxicity.learn_grammar(f, f.select("doc_id", "toxic")).stems for f in (frame, frame.orderBy(F.desc("doc_id")))]
+    assert learned[0] == learned[1] and "blarg" in learned[0] and not any(stem.startswith("zorg") for stem in learned[0])
+
+
 def test_toxicity_on_held_out_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scored = toxicity.score_documents_at(spark, folder)
