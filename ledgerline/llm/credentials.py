@@ -8,13 +8,13 @@ Other candidates look like noise, so they are decoded and parsed first:
   the first naming an algorithm (a signed token);
 * ``key``   -- base64 or hex that decodes to a DER sequence whose nested
   lengths add up and which starts like a private key, or to a private key in
-  the OpenSSH encoding.  The armour lines around a PEM block are included.
+  the OpenSSH encoding.  The armour lines around a PEM block are included, and
+  its line breaks may be escaped, as in JSON.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import hashlib
 import json
 import re
@@ -35,17 +35,24 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
-ARMOUR = re.compile(r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END \1PRIVATE KEY-----")
-BARE_KEY = re.compile(r"(?<![A-Za-z0-9+/])(?:MI[GHIJ]|MC4CAQ|MHcCAQ|b3BlbnNzaC1rZXkt)[A-Za-z0-9+/]{28,}={0,2}")
+ARMOUR = re.compile(r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----([A-Za-z0-9+/=\s\\]+)-----END \1PRIVATE KEY-----")
+# Base64 whose first byte opens a DER sequence, or of an OpenSSH key block; JSON may escape slashes and plus signs.
+BARE_KEY = re.compile(
+    r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nrt]))(?:M[A-P]|b3BlbnNzaC1rZXkt)(?:[A-Za-z0-9+/]|\\+(?:/|u002[Bb])){28,}={0,2}"
+)
+ESCAPE = re.compile(r"\\+(?:u([0-9A-Fa-f]{4})|[nrt])")
 OPENSSH = b"openssh-key-v1\x00"
 
 
 def _decoded(text: str) -> bytes | None:
-    """The bytes of base64 (either alphabet, padding optional), or None."""
+    """The bytes of base64 (either alphabet, padding optional, line breaks and
+    other characters escaped as in JSON or not), or None."""
+    if "\\" in text:
+        text = ESCAPE.sub(lambda m: chr(int(m[1], 16)) if m[1] else "", text).replace("\\", "")
     text = re.sub(r"\s+", "", text).rstrip("=").replace("-", "+").replace("_", "/")
     try:
         return base64.b64decode(text + "=" * (-len(text) % 4), validate=True)
-    except binascii.Error:
+    except ValueError:  # also for characters outside ASCII
         return None
 
 
@@ -84,7 +91,8 @@ def is_private_key(data: bytes | None) -> bool:
     parts = _elements(outer[0][1]) or []
     tags = [tag for tag, _ in parts]
     if tags[:2] == [0x30, 0x04] and len(tags) == 2:
-        return bool(_elements(parts[0][1]))
+        # A digest has the same form, but its algorithm has no sequence of parameters.
+        return [tag for tag, _ in _elements(parts[0][1]) or []] == [0x06, 0x30]
     if tags[:1] != [0x02] or len(parts[0][1]) != 1 or parts[0][1][0] > 1:
         return False
     return tags[1:2] == [0x04] or tags[1:3] == [0x30, 0x04] or (len(tags) >= 6 and set(tags[1:6]) == {0x02})

@@ -252,6 +252,22 @@ def test_secrets_are_found_and_redacted(spark):
     assert clean[6:] == texts[6:]
 
 
+def test_keys_are_decoded_whatever_their_kind_and_escapes():
+    # Keys below are made up for the test.
+    der = lambda tag, *parts: bytes([tag, len(b"".join(parts))]) + b"".join(parts)
+    curve, secret = der(0x06, b"\x2b\x81\x04\x00\x0a"), der(0x04, b"\xfb\xff" * 16)
+    plain = der(0x30, b"\x02\x01\x01", secret, der(0xA0, curve))
+    wrapped = der(0x30, b"\x02\x01\x00", der(0x30, der(0x06, b"\x2a\x86\x48\xce\x3d\x02\x01"), curve), der(0x04, der(0x30, b"\x02\x01\x01", secret)))
+    digest = der(0x30, der(0x30, der(0x06, b"\x60\x86\x48\x01\x65\x03\x04\x02\x01"), b"\x05\x00"), secret)
+    for key in (plain, wrapped):
+        bare = base64.b64encode(key).decode()
+        armour = f"-----BEGIN PRIVATE KEY-----\n{bare[:64]}\n{bare[64:]}\n-----END PRIVATE KEY-----\n"
+        for inner in (bare, bare.replace("/", "\\/"), json.dumps(armour)[1:-3], json.dumps(json.dumps(armour))[3:-6].rstrip("\\")):
+            text = f'{{"private_key": "{inner}"}}'
+            assert credentials.parsed_spans(text, []) == [(17, 17 + len(inner), "key")], text
+    assert credentials.parsed_spans(base64.b64encode(digest).decode(), []) == []
+
+
 def test_grammar_reads_clauses():
     grammar = toxicity.Grammar(frozenset({"blarg"}))
     assert grammar.readings("You are an idiot. He is not an idiot! She said: idiot") == ["aimed insult", "denied insult", "insult"]
