@@ -314,6 +314,24 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
     assert licences.scan_licences(frame.limit(0)).count() == 0
 
 
+def test_related_licences_are_told_apart():
+    weights = {term: 3.0 for notices in licences.NOTICES.values() for notice in notices for term in licences._terms(notice)}
+    matcher = licences.Matcher(weights | dict.fromkeys(["the", "this", "is", "under", "a"], 1.0), 9.0)
+    gnu = "This work is licensed under the GNU %sGeneral Public License, version %s."
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted\nRedistributions in binary form must"
+    expected = {
+        gnu % ("", "2"): "GPL-2.0", gnu % ("", "3"): "GPL-3.0", gnu % ("Lesser ", "2.1"): "LGPL-2.1", gnu % ("Lesser ", "3"): "LGPL-3.0",
+        gnu % ("Affero ", "3"): "AGPL-3.0", gnu % ("", "7"): None, "Licensed under CC BY 4.0.": "CC-BY-4.0", "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+        "Licensed under CC BY-ND 4.0.": "CC-BY-ND-4.0", "Licensed under CC BY-NC-SA 3.0.": "CC-BY-NC-SA-3.0", "Released under the ISC License": "ISC",
+        "Released under the Other License": None, bsd: "BSD-2-Clause", f"{bsd}\nused to endorse or promote products": "BSD-3-Clause",
+        "it under the terms of the GNU General Public License as published by\nthe Free Software Foundation; either version 2 of the License": "GPL-2.0",
+    }
+    for whole in (False, True):
+        assert {text: matcher.best(text, whole)[1] for text in expected} == expected
+    for licence, notices in licences.NOTICES.items():
+        assert {matcher.best(notice, True)[1] for notice in notices} == {licence}
+
+
 def test_pipeline_applies_every_decision(spark):
     import corpus_pipeline
 
