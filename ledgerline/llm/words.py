@@ -60,9 +60,10 @@ class Words:
 
     ``hashes`` holds all words in order, ``starts`` and ``ends`` their places in
     ``data``, and the words of text ``i`` are ``bounds[i]`` to ``bounds[i + 1]``.
+    ``space`` marks the bytes that stand between words.
     """
 
-    def __init__(self, texts: pa.Array, lower: bool = False):
+    def __init__(self, texts: pa.Array, lower: bool = False, space: np.ndarray = SPACE):
         texts = texts.fill_null("")
         wide = pa.types.is_large_string(texts.type)
         offsets = np.frombuffer(texts.buffers()[1], np.int64 if wide else np.int32)
@@ -70,7 +71,7 @@ class Words:
         whole = texts.buffers()[2]
         self.data = np.frombuffer(whole, np.uint8)[offsets[0] : offsets[-1]] if whole is not None else np.empty(0, np.uint8)
         offsets = offsets - offsets[0]
-        inside = ~SPACE[self.data]
+        inside = ~space[self.data]
         edge = np.zeros(len(self.data) + 1, bool)
         edge[offsets] = True
         before, after = np.append(False, inside[:-1])[: len(inside)], np.append(inside[1:], False)[: len(inside)]
