@@ -110,16 +110,18 @@ def fingerprint_documents(docs: DataFrame, ranges: int | None = None) -> DataFra
     smallest, the greatest); the edit replaces a text's last third by the start
     of the next document.  Returns (doc_id, n_chars, edited_sha256,
     fingerprint, edited_fingerprint, near_edited, near_next).  Null texts count
-    as empty; rows that repeat a doc_id follow each other in any order.
+    as empty; rows that repeat a doc_id follow each other in any order.  Rows
+    without a doc_id come after the smallest; with nothing else in the table, the
+    last of them is its own next document.
 
     Rows are dealt by ranges of doc_id.  The last row of each range also goes
     to the following one, so no task needs another's rows.
     """
     ranges = ranges or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    cuts = rows.approxQuantile("doc_id", [i / ranges for i in range(1, ranges + 1)], 0.2 / ranges)
-    cuts = sorted({int(c) for c in cuts[:-1]})
-    greatest = rows.agg(F.max("doc_id")).first()[0]
+    shares = [i / ranges for i in range(1, ranges + 1)]
+    cuts, greatest = rows.agg(F.percentile_approx("doc_id", shares, max(10_000, 5 * ranges)), F.max("doc_id")).first()
+    cuts = sorted(set((cuts or [])[:-1]))  # ids of the table, which stay whole numbers
     cuts = [c for c in cuts if greatest is None or c < greatest]
     above = F.size(F.filter(F.array(*[F.lit(c).cast("long") for c in cuts]), lambda c: c < F.col("doc_id"))) if cuts else F.lit(0)
     in_cuts = F.col("doc_id").isin(cuts) if cuts else F.lit(False)
@@ -136,7 +138,7 @@ def fingerprint_documents(docs: DataFrame, ranges: int | None = None) -> DataFra
                 for doc_id, text, part, lent in zip(*(c.to_pylist() for c in batch.slice(start, 256).columns)):
                     own = fingerprint(text)
                     if not lent:
-                        other, next_print = before[part]
+                        other, next_print = before.get(part, (text, own))
                         edited = with_tail_of(text, other)
                         changed = own if edited == text else fingerprint(edited)
                         digest = hashlib.sha256(edited.encode()).hexdigest()

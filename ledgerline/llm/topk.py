@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm.quantizing import floored_vectors
 from ledgerline.llm.tables import landed, stored
 
 QUERY_BLOCK, SHARD = 1024, 4096
@@ -25,16 +26,9 @@ FAN_IN = 64
 
 
 def scaled_integers(vectors: DataFrame, scale: int = 256) -> DataFrame:
-    """(vec_id, vector) with ``floor(scale * x)`` of every component as a long.
-    Vectors that are null or hold a null or non-finite component, or one beyond
-    2**27 after scaling (sums of products would leave the range of a long), are
-    left out."""
-    # A comparison with NaN or null isn't true here: NaN counts as the largest value.
-    fits = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double") * scale) < 2.0**27, F.lit(False)))
-    return vectors.where(F.col("embedding").isNotNull() & fits).select(
-        F.col("vec_id").cast("long").alias("vec_id"),
-        F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector"),
-    )
+    """(vec_id, vector) with ``floor(scale * x)`` of every component; see
+    :func:`~ledgerline.llm.quantizing.floored_vectors` for what is left out."""
+    return floored_vectors(vectors, scale, others=())
 
 
 def _blocks(vectors: DataFrame, count: int) -> DataFrame:
@@ -70,11 +64,16 @@ def _matrix(ids: bytes, width: int, values: bytes) -> tuple[np.ndarray, np.ndarr
 
 def _products(queries: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Exact inner products: in floating point (fast) where no sum can leave its
-    exact range, else in integers."""
+    exact range, else in integers.  Products beyond a long become the last value
+    inside."""
     width = min(queries.shape[1], others.shape[1])
     a, b = queries[:, :width], others[:, :width]
     largest = float(np.abs(a).max(initial=0)) * float(np.abs(b).max(initial=0)) * width
-    return (a.astype(float) @ b.astype(float).T).astype(np.int64) if largest < 2.0**53 else a @ b.T
+    if largest < 2.0**53:
+        return (a.astype(float) @ b.astype(float).T).astype(np.int64)
+    if largest < 2.0**62:
+        return a @ b.T
+    return np.clip(a.astype(object) @ b.astype(object).T, -(2**63) + 1, 2**63 - 1).astype(np.int64)
 
 
 def _best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, others: np.ndarray, k: int) -> pa.RecordBatch:

@@ -365,3 +365,33 @@ def test_pipeline_stages_with_repeated_rows_and_missing_ids(spark):
     assert set(taken) == {row for row in rows if row[1]}
     for document, times in taken.items():
         assert times % rows.count(document) == 0 and times <= 2 * rows.count(document)
+
+
+def test_fingerprints_with_large_or_missing_ids(spark):
+    ids = [2**60 + 3 * i for i in range(40)] + [None]
+    frame = spark.createDataFrame([(i, f"text number {i} " * 20) for i in ids], "doc_id long, text string")
+    rows = {r.doc_id: r for r in syncmers.fingerprint_documents(frame, ranges=7).collect()}
+    assert set(rows) == set(ids)
+    edited = syncmers.with_tail_of(f"text number {ids[9]} " * 20, f"text number {ids[8]} " * 20)
+    assert rows[ids[9]].edited_sha256 == sha(edited)
+    assert syncmers.fingerprint_documents(frame.where("doc_id is null")).count() == 1
+
+
+def test_nearest_vectors_of_any_finite_size(spark):
+    rows = [(0, [1.0, 0.0]), (1, [600_000.0, 1.0]), (2, [3e30, 0.0]), (3, [-3e30, 0.0]), (4, [0.5, 0.5])]
+    vectors = topk.scaled_integers(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    got = topk.nearest(vectors.where("vec_id = 0"), vectors).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == [2, 1, 4, 3] and got[1].score == 256 * 256 * 600_000
+    assert topk.nearest(vectors.where("vec_id = 2"), vectors).count() == 4
+
+
+def test_pipeline_keeps_different_texts_under_one_id(spark):
+    import corpus_pipeline
+
+    texts = [" ".join(f"{word}{i}" for i in range(60)) for word in "abc"]
+    rows = [(7, texts[0]), (7, texts[1]), (7, texts[1]), (8, texts[2]), (9, texts[0])]
+    docs = spark.createDataFrame([(i, text, "s", 1, 2) for i, text in rows], "doc_id long, text string, source string, _document int, _copy int")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.text for r in kept.collect()) == texts
+    mixed = corpus_pipeline.mix_sources(spark, kept, "")
+    assert mixed.columns == docs.columns and {r["_copy"] for r in mixed.collect()} == {2}
