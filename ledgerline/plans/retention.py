@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.plans import retail, stages
-from ledgerline.sources.catalog import read_catalog_table, save_table
+from ledgerline.sources.catalog import forget_versions, read_catalog_table, save_table
 
 #: Columns that identify a person.
 PERSONAL = ["customer_name", "email", "phone", "address", "postal_code"]
@@ -28,7 +28,7 @@ def expire_personal_data(spark: SparkSession, database: str, since: datetime.dat
     The stored customer extract is cleared first, every copy of a customer
     included, and the tables made from it follow: enriched orders and reports
     then show the unknown label instead of a name, with the same ids, rows and
-    profit.  Running it again, also after a stop, changes nothing more.
+    profit.  Stored versions that readers no longer see are emptied.  Running it again, also after a stop, changes nothing more.
     Returns the cleaned customers with ``is_expired``.
     """
     def table(name: str) -> DataFrame:
@@ -43,6 +43,9 @@ def expire_personal_data(spark: SparkSession, database: str, since: datetime.dat
     save_table(retail.clean_customers(table("customer_extracts")), database, "customer_transformed")
     stages.enrich_tables(spark, database)
     stages.publish_reports(spark, database)
+    for name in stages.ALL_TABLES:
+        if name not in ("order_extracts", "order_transformed", "product_extracts", "product_transformed"):
+            forget_versions(spark, database, name)
     return flag_expired(table("customer_transformed"), lines, since)
 
 

@@ -1,17 +1,23 @@
 """Catalog databases and tables.
 
 Names are passed separately and always quoted, so upper case, digits and
-dots are part of a name rather than separators.  Tables are managed unless a
-storage location is given.
+dots are part of a name rather than separators.
+
+A table that gets replaced is a view of its current version.  Each version is
+stored in full in a folder of its own before one catalog change puts it in the
+view, so a reader sees the old rows or the new ones, and a run that stops
+anywhere leaves one of them.  Versions take turns in ``VERSIONS`` folders: a
+reader that is still busy with the version before is not disturbed.
 """
 
 from __future__ import annotations
 
-import uuid
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.session import materialize
+#: Folders that the versions of a table take turns in.
+VERSIONS = 3
 
 
 def quote(name: str) -> str:
@@ -35,6 +41,41 @@ def read_catalog_table(spark: SparkSession, database: str, table: str) -> DataFr
     return spark.table(table_name(database, table))
 
 
+def version_name(table: str, number: int) -> str:
+    """The stored table that holds version ``number`` of ``table``."""
+    return f"{table}__{number % VERSIONS}"
+
+
+def shown_version(spark: SparkSession, database: str, table: str) -> int | None:
+    """The place of the version that readers see (None: there is no table yet)."""
+    name = table_name(database, table)
+    if not spark.catalog.tableExists(name):
+        return None
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'View Text'").collect()
+    found = re.search(r"__(\d+)`$", described[0].data_type) if described else None
+    if not found:
+        raise ValueError(f"{name} is not a table that save_table made")
+    return int(found[1])
+
+
+def write_version(
+    df: DataFrame, database: str, table: str, number: int, location: str | None = None, partition_by: list[str] | None = None
+) -> None:
+    """Store ``df`` as version ``number`` of ``table``, which readers don't see
+    yet.  It takes the place of the version ``VERSIONS`` before it."""
+    stored = version_name(table, number)
+    folder = (location or df.sparkSession.catalog.getDatabase(quote(database)).locationUri).rstrip("/")
+    writer = df.write.mode("overwrite").option("path", f"{folder}/{stored}")
+    (writer.partitionBy(*partition_by) if partition_by else writer).saveAsTable(table_name(database, stored))
+
+
+def show_version(spark: SparkSession, database: str, table: str, number: int) -> None:
+    """Let readers of ``table`` see version ``number``."""
+    name = table_name(database, table)
+    change = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
+    spark.sql(f"{change} VIEW {name} AS SELECT * FROM {table_name(database, version_name(table, number))}")
+
+
 def save_table(
     df: DataFrame,
     database: str,
@@ -43,23 +84,21 @@ def save_table(
     partition_by: list[str] | None = None,
 ) -> None:
     """Create or replace a table with the rows of ``df``, which may read the
-    very table it replaces.
-
-    The new rows are complete before the old ones go: a managed table is
-    written beside the old one and takes its name; rows for a given location
-    are first computed in full with ``checkpoint()``.  If that fails, the old
-    table stays as it was.
-    """
-    spark, name = df.sparkSession, table_name(database, table)
-    if location:
-        writer = materialize(df).write.mode("overwrite").option("path", location)
-        (writer.partitionBy(*partition_by) if partition_by else writer).saveAsTable(name)
-        return
-    fresh = table_name(database, f"{table}_{uuid.uuid4().hex[:12]}")
-    writer = df.write
-    (writer.partitionBy(*partition_by) if partition_by else writer).saveAsTable(fresh)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"ALTER TABLE {fresh} RENAME TO {name}")
+    very table it replaces.  Versions are stored under ``location``, or in the
+    database's folder.  If this fails or stops, the old rows stay."""
+    spark = df.sparkSession
+    shown = shown_version(spark, database, table)
+    number = 0 if shown is None else shown + 1
+    write_version(df, database, table, number, location, partition_by)
+    show_version(spark, database, table, number)
+
+
+def forget_versions(spark: SparkSession, database: str, table: str, location: str | None = None) -> None:
+    """Empty the stored versions that readers of ``table`` no longer see."""
+    shown = shown_version(spark, database, table)
+    for number in range(shown + 1, shown + VERSIONS):
+        if spark.catalog.tableExists(table_name(database, version_name(table, number))):
+            write_version(read_catalog_table(spark, database, table).limit(0), database, table, number, location)
 
 
 def append_table(df: DataFrame, database: str, table: str, location: str | None = None) -> None:

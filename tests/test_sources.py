@@ -3,8 +3,10 @@ sinks, on rows the tests build (odd rows included)."""
 
 import io
 import os
+import threading
 import uuid
 import zipfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -141,4 +143,33 @@ def test_catalog_overwrite_append_and_names(spark):
     with pytest.raises(Exception):
         catalog.read_catalog_table(spark, db, "missing").count()
     catalog.save_table(df, db, "Ext", location=f"{where}/external")
-    assert spark.read.parquet(f"{where}/external").count() == 10
+    external = catalog.read_catalog_table(spark, db, "Ext")
+    assert external.count() == 10 and all(f"{where}/external/" in file for file in external.inputFiles())
+
+
+def test_readers_see_one_whole_version_during_replacements(spark):
+    db, place = f"db_{uuid.uuid4().hex[:6]}", new_work_dir(spark, "versions")
+    catalog.create_database(spark, db, f"{place}/db")
+    for location in (None, f"{place}/external"):
+        name = "managed" if location is None else "external"
+        catalog.save_table(spark.range(100).withColumn("version", F.lit(0)), db, name, location)
+        seen, stop = [], threading.Event()
+
+        def read():
+            while not stop.is_set():
+                seen.append(tuple(catalog.read_catalog_table(spark, db, name).agg(F.count("*"), F.min("version"), F.max("version")).first()))
+
+        with ThreadPoolExecutor(1) as pool:
+            reader = pool.submit(read)
+            for version in range(1, 11):
+                catalog.save_table(spark.range(100).withColumn("version", F.lit(version)), db, name, location)
+            stop.set()
+            reader.result()
+        assert seen and all(count == 100 and least == most for count, least, most in seen)
+        assert catalog.read_catalog_table(spark, db, name).first().version == 10
+        # Another set of columns, and old rows that nobody can see any more.
+        catalog.save_table(spark.range(3), db, name, location)
+        assert catalog.read_catalog_table(spark, db, name).columns == ["id"]
+        catalog.forget_versions(spark, db, name, location)
+        kept = [spark.table(catalog.table_name(db, catalog.version_name(name, n))).count() for n in range(catalog.VERSIONS)]
+        assert sorted(kept) == [0, 0, 3] and catalog.read_catalog_table(spark, db, name).count() == 3
