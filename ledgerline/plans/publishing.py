@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.plans import retail
 from ledgerline.plans.lines import enriched_lines_at
-from ledgerline.plans.stages import fresh_database
+from ledgerline.plans.stages import REPORTS, fresh_database
 from ledgerline.session import materialize, new_work_dir
 from ledgerline.sources.catalog import append_table, create_database, read_catalog_table, save_table
 from ledgerline.sources.tables import read_table
@@ -57,14 +57,6 @@ def publish_enriched_partitioned_at(spark: SparkSession, data_dir: str) -> DataF
     )
 
 
-REPORTS = {
-    "profit_by_year": retail.profit_by_year,
-    "profit_by_year_category": retail.profit_by_year_category,
-    "profit_by_customer": retail.profit_by_customer,
-    "profit_by_year_customer": retail.profit_by_year_customer,
-}
-
-
 class ReconciliationError(AssertionError):
     """A published report does not add up to the profit aggregates."""
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from ledgerline.operators.headers import normalize_headers
 from ledgerline.operators.shaping import flatten_nested, trim_text_columns
@@ -39,38 +39,60 @@ CURATED_TABLES = [
     "order_transformed", "product_transformed", "customer_transformed",
     "enriched_customers", "enriched_products", "enriched_orders", "profit_aggregates",
 ]
-REPORT_TABLES = [
-    "profit_by_year", "profit_by_year_category", "profit_by_customer", "profit_by_year_customer",
-]
+REPORTS = {
+    "profit_by_year": retail.profit_by_year,
+    "profit_by_year_category": retail.profit_by_year_category,
+    "profit_by_customer": retail.profit_by_customer,
+    "profit_by_year_customer": retail.profit_by_year_customer,
+}
+REPORT_TABLES = list(REPORTS)
 ALL_TABLES = EXTRACT_TABLES + CURATED_TABLES + REPORT_TABLES
 
 
 def _as_extract(df: DataFrame) -> DataFrame:
-    return trim_text_columns(normalize_headers(df, keep=tuple(POSITION_COLUMNS)))
+    """Extract-shaped rows: tidy headers, trimmed text, and the row number as
+    text that sorts like the number."""
+    numbered = df.withColumn(SOURCE_ROW, F.format_string("%020d", F.col(SOURCE_ROW).cast("long")))
+    return trim_text_columns(normalize_headers(numbered, keep=tuple(POSITION_COLUMNS)))
 
 
 # ---------------------------------------------------------------- stage 1
 
+def read_products(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The product sheet, as an extract."""
+    return _as_extract(read_csv(spark, f"{input_dir}/{PRODUCTS_FILE}", with_position=True))
+
+
+def read_customers(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The customer workbook, as an extract."""
+    return _as_extract(read_workbooks(spark, f"{input_dir}/{CUSTOMERS_FILE}", with_position=True))
+
+
+def read_orders(spark: SparkSession, paths: str | list[str], schema: StructType | None = None) -> DataFrame:
+    """Order documents, flattened, as an extract.
+
+    Orders without lines have no rows, but malformed records stay visible.
+    Without ``schema`` the documents' structure is inferred, which reads them
+    once more; on large inputs pass the schema (text leaves) to skip that pass.
+    """
+    raw = read_json(spark, paths, schema=schema, as_text=True)
+    if CORRUPT_RECORD in raw.columns and any(isinstance(f.dataType, (ArrayType, StructType)) for f in raw.schema):
+        sound, malformed = raw.where(F.col(CORRUPT_RECORD).isNull()), raw.where(F.col(CORRUPT_RECORD).isNotNull())
+        rows = flatten_nested(sound).unionByName(flatten_nested(malformed, keep_empty=True))
+    else:
+        rows = flatten_nested(raw)
+    return _as_extract(rows.withColumns({SOURCE_PATH: F.input_file_name(), SOURCE_ROW: F.monotonically_increasing_id()}))
+
+
 def read_sources(
     spark: SparkSession, input_dir: str, orders_schema: StructType | None = None
 ) -> dict[str, DataFrame]:
-    """The three source files as extract-shaped DataFrames (all text).
-
-    Without ``orders_schema`` the order documents' structure is inferred,
-    which reads them once more; on large inputs pass the schema (text
-    leaves) to skip that pass.
-    """
+    """The three source files as extract-shaped DataFrames (all text)."""
     base = input_dir.rstrip("/")
-    products = read_csv(spark, f"{base}/{PRODUCTS_FILE}", with_position=True)
-    customers = read_workbooks(spark, f"{base}/{CUSTOMERS_FILE}", with_position=True)
-    raw_orders = read_json(spark, f"{base}/{ORDERS_FILE}", schema=orders_schema, as_text=True)
-    orders = flatten_nested(raw_orders, keep_empty=True).withColumns(
-        {SOURCE_PATH: F.input_file_name(), SOURCE_ROW: F.monotonically_increasing_id()}
-    )
     return {
-        "order_extracts": _as_extract(orders),
-        "product_extracts": _as_extract(products),
-        "customer_extracts": _as_extract(customers),
+        "order_extracts": read_orders(spark, f"{base}/{ORDERS_FILE}", orders_schema),
+        "product_extracts": read_products(spark, base),
+        "customer_extracts": read_customers(spark, base),
     }
 
 
@@ -159,10 +181,8 @@ def enrich_tables(spark: SparkSession, database: str) -> None:
 def publish_reports(spark: SparkSession, database: str) -> None:
     """Stage 3: the four dashboard reports from the stored profit aggregates."""
     agg = read_catalog_table(spark, database, "profit_aggregates")
-    save_table(retail.profit_by_year(agg), database, "profit_by_year")
-    save_table(retail.profit_by_year_category(agg), database, "profit_by_year_category")
-    save_table(retail.profit_by_customer(agg), database, "profit_by_customer")
-    save_table(retail.profit_by_year_customer(agg), database, "profit_by_year_customer")
+    for table, report in REPORTS.items():
+        save_table(report(agg), database, table)
 
 
 # ---------------------------------------------------------------- runs
