@@ -53,6 +53,19 @@ def test_message_parsing_matches_python(spark, sf_mid):
     assert sum(1 for v in got.values() if v[0]) > 0
 
 
+def test_unknown_fields_of_a_line_may_hold_anything(spark):
+    # Payloads made up for the test.
+    texts = [
+        '{"order_id": "1", "lines": [{"row_id": 1, "gift": {"price": "free", "row_id": "x"}, "profit": 2}]}',
+        '{"order_id": "1", "lines": [{"row_id": 1, "price": "free"}]}', '{"order_id": "1", "lines": [{"row_id": 1}, {"row_id": 2.5}]}',
+        '{"order_id": "1", "lines": [null, {"product_id": "P", "tags": ["a", 1]}]}', '{"order_id": "1", "lines": [3]}',
+        '{"order_id": "1", "lines": [], "coupon": {"order_id": 7}}', '{"order_id": "1", "lines": {"row_id": 1}}',
+    ]
+    raw = spark.createDataFrame(list(enumerate(texts)), "message_id long, payload string")
+    got = {r.message_id: r.is_corrupt for r in feeds.parse_messages(raw).collect()}
+    assert got == dict(enumerate([False, True, True, False, True, False, True]))
+
+
 def split_into_files(spark, data_dir, table, out, parts, order_col):
     df = read_table(spark, data_dir, table).withColumn(
         "_part", F.ntile(parts).over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(order_col))
