@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm.tables import stored
+
 OPEN, MIDDLE, CLOSE = "<|turn|>", "<|says|>", "<|done|>"
 # Every `<` of a text is followed by a backslash, so no mark can appear in it.
 _ESCAPED, _PLAIN = "<\\", "<"
@@ -73,27 +75,27 @@ def example_texts(formatted: DataFrame) -> DataFrame:
 
 
 def transcript_digests(turns: DataFrame) -> DataFrame:
-    """What the formatted conversations hold, read back from them: (conv_id,
-    n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars).
+    """What the formatted conversations and their examples hold, read back from
+    them: (conv_id, n_turns, turns_sha256, loss_chars, loss_sha256,
+    formatted_chars).
 
     ``turns_sha256`` covers role and text of every turn, a line feed after
     each; ``loss_chars`` and ``loss_sha256`` cover the trainable parts of all
     examples in order, with nothing between.
     """
-    formatted = format_conversations(turns)
+    formatted = stored(format_conversations(turns), "conversations")
+    reply = unescape(F.substring(F.col("text"), (F.col("reply_start") + 1).cast("int"), F.col("reply_length")))
+    replies = F.array_sort(F.collect_list(F.struct("example", reply.alias("reply"))))
+    losses = example_texts(formatted).groupBy(F.col("conv_id").alias("_conv_id")).agg(F.array_join(F.transform(replies, lambda r: r["reply"]), "").alias("loss"))
     pieces = F.split("formatted", CLOSE.replace("|", r"\|"))
     read = F.transform(
         F.slice(pieces, 1, F.size(pieces) - 1), lambda p: F.split(F.substring(p, len(OPEN) + 1, 2**31 - 1), MIDDLE.replace("|", r"\|"))
     )
-    trained = F.transform(
-        "examples",
-        lambda e: unescape(F.substring(F.col("formatted"), (e["reply_start"] + 1).cast("int"), e["reply_length"])),
-    )
-    texts = formatted.select(
+    texts = formatted.join(losses, F.col("conv_id").eqNullSafe(F.col("_conv_id")), "left").select(
         "conv_id",
         F.length("formatted").cast("long").alias("formatted_chars"),
         F.transform(read, lambda t: F.concat(unescape(t[0]), F.lit("\n"), unescape(t[1]), F.lit("\n"))).alias("turns"),
-        F.array_join(trained, "").alias("loss"),
+        F.coalesce("loss", F.lit("")).alias("loss"),
     )
     return texts.select(
         "conv_id",

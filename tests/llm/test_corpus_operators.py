@@ -269,7 +269,7 @@ def test_keys_are_decoded_whatever_their_kind_and_escapes():
 
 
 def test_grammar_reads_clauses():
-    grammar = toxicity.Grammar(frozenset({"blarg"}))
+    grammar = toxicity.Grammar({"blarg": 0.95})
     assert grammar.readings("You are an idiot. He is not an idiot! She said: idiot") == ["aimed insult", "denied insult", "insult"]
     assert grammar.readings("they called him an idiot") == ["reported insult"]
     assert grammar.readings("I will kill you; never hurt them; kill the process") == ["threat", "denied threat"]
@@ -292,6 +292,14 @@ def test_only_near_copies_count_once_among_labelled_texts(spark):
 
 def test_toxicity_on_held_out_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    grammar = toxicity.landed_grammar(spark, docs, folder)
+    harmless = [
+        "Put the trash out on Monday.", "He is a clown at the circus.", "You should burn your calories.",
+        "The medicine can hurt you if taken twice.", "Kill your darlings, said the writing coach.",
+    ]
+    assert [text for text in harmless if grammar.score(text) >= 0.7] == []
+    assert grammar.score("You are an idiot.") >= 0.7 and grammar.score("I will kill you.") >= 0.7
     scored = toxicity.score_documents_at(spark, folder)
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
     seen = Counter((r.toxic, r.predicted) for r in scored.where("held_out").join(labels, "doc_id").collect())
