@@ -29,6 +29,7 @@ from ledgerline.plans.retail import (
     dimension_inputs,
     label_unknowns,
 )
+from ledgerline.session import materialize
 from ledgerline.sources.tables import read_table
 
 RATIO = DecimalType(10, 4)
@@ -58,6 +59,21 @@ def enriched_lines_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_order_lines(lines, customers, products)
 
 
+def product_lines_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned lines with labelled product attributes only, for reports that
+    don't look at customers."""
+    _, products = dimension_inputs(spark, data_dir)
+    return with_names(clean_lines_at(spark, data_dir), products, "product_id", "category", "sub_category", "product_name")
+
+
+def customer_lines_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned lines with labelled customer attributes only, for reports that
+    don't look at products."""
+    names = ("customer_name", "country", "segment")
+    customers, _ = dimension_inputs(spark, data_dir, customer_columns=names)
+    return with_names(clean_lines_at(spark, data_dir), customers, "customer_id", *names)
+
+
 def clean_lines_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_order_lines(read_table(spark, data_dir, "order_lines"))
 
@@ -124,12 +140,14 @@ def profit_rollup_year_category(enriched: DataFrame) -> DataFrame:
 def profit_pivot_year_category(enriched: DataFrame, categories: list[str] | None = None) -> DataFrame:
     """One row per order year, one profit column per category.
 
-    Without an explicit ``categories`` list Spark first finds the distinct
-    labels (bounded by ``spark.sql.pivotMaxValues``).
+    Without an explicit ``categories`` list the distinct labels, however many,
+    become the columns; they come from the totals, not from the lines again.
     """
-    g = enriched.withColumn("year", F.year("order_date")).groupBy("year")
-    p = g.pivot("category", categories) if categories is not None else g.pivot("category")
-    out = p.agg(money_sum("profit"))
+    totals = enriched.groupBy(F.year("order_date").alias("year"), "category").agg(money_sum("profit").alias("profit"))
+    if categories is None:
+        totals = materialize(totals)
+        categories = [r.category for r in totals.select("category").distinct().orderBy("category").collect()]
+    out = totals.groupBy("year").pivot("category", categories).agg(money_sum("profit"))
     # Files can't hold columns that differ in case only, so later ones are numbered.
     names = [c.lower() for c in out.columns]
     names = [c if (n := names[:i].count(c.lower())) == 0 else f"{c} ({n + 1})" for i, c in enumerate(out.columns)]
@@ -575,11 +593,11 @@ def enrich_order_lines_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profit_rollup_year_category_at(spark, data_dir):
-    return profit_rollup_year_category(enriched_lines_at(spark, data_dir))
+    return profit_rollup_year_category(product_lines_at(spark, data_dir))
 
 
 def profit_pivot_year_category_at(spark, data_dir):
-    return profit_pivot_year_category(enriched_lines_at(spark, data_dir))
+    return profit_pivot_year_category(product_lines_at(spark, data_dir))
 
 
 def top_customers_per_year_at(spark, data_dir):
@@ -601,7 +619,7 @@ def monthly_profit_running_total_at(spark, data_dir):
 
 
 def category_profit_yoy_at(spark, data_dir):
-    return category_profit_yoy(enriched_lines_at(spark, data_dir))
+    return category_profit_yoy(product_lines_at(spark, data_dir))
 
 
 def customer_rfm_at(spark, data_dir):
@@ -625,11 +643,11 @@ def namesake_customers_at(spark, data_dir):
 
 
 def profit_by_country_at(spark, data_dir):
-    return profit_by_country(enriched_lines_at(spark, data_dir))
+    return profit_by_country(customer_lines_at(spark, data_dir))
 
 
 def segment_profit_share_at(spark, data_dir):
-    return segment_profit_share(enriched_lines_at(spark, data_dir))
+    return segment_profit_share(customer_lines_at(spark, data_dir))
 
 
 def ship_delay_by_mode_at(spark, data_dir):
@@ -662,7 +680,7 @@ def approx_distinct_customers_by_month_at(spark, data_dir):
 
 
 def approx_profit_quantiles_by_category_at(spark, data_dir):
-    return approx_profit_quantiles_by_category(enriched_lines_at(spark, data_dir))
+    return approx_profit_quantiles_by_category(product_lines_at(spark, data_dir))
 
 
 def approx_top_products_at(spark, data_dir):

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -13,11 +13,11 @@ from ledgerline.functions.dates import parse_day_month_year, utc_date
 from ledgerline.functions.numbers import parse_decimal, parse_whole_int
 from ledgerline.plans import feeds
 from ledgerline.operators.shaping import trim_text_columns
-from ledgerline.session import new_work_dir
+from ledgerline.session import materialize, new_work_dir
 from ledgerline.sources.catalog import append_table, create_database, read_catalog_table, table_name
 from ledgerline.sources.tables import read_table
 
-BATCH, LOAD = "_batch", "_load"
+MONTH, LOAD = "_month", "_load"
 
 
 # ---------------------------------------------------------------- upserts
@@ -33,29 +33,29 @@ def latest_versions(rows: DataFrame, key: str = "row_id") -> DataFrame:
     )
 
 
-def upsert_batches(rows: DataFrame, target_dir: str, batch: Column) -> None:
-    """Merge batches into the stored line table at ``target_dir``.
+def upsert_batch(rows: DataFrame, target_dir: str) -> None:
+    """Merge a batch, of one load day or many, into the stored line table at
+    ``target_dir``.
 
-    ``batch`` names the batch of every row.  A batch has a partition of its own,
-    which applying it again replaces; no other batch is read or written, so one
-    call may apply many.  A batch that was stopped part-way is simply applied
-    again.  :func:`current_lines` picks the version of each line that counts.
+    Nothing stored is read or written again: rows are added by load month, and
+    :func:`current_lines` picks the version of each line that counts.  Copies of
+    a version don't matter, so a batch that stopped part-way, or came twice, is
+    simply applied again.
     """
-    staged = rows.withColumn(BATCH, batch.cast("string"))
-    writer = staged.hint("rebalance", BATCH).write.mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(target_dir)
+    staged = rows.withColumn(MONTH, F.date_format(utc_date("loaded_at"), "yyyy-MM"))
+    staged.hint("rebalance", MONTH).write.mode("append").partitionBy(MONTH).parquet(target_dir)
 
 
 def current_lines(spark: SparkSession, target_dir: str) -> DataFrame:
     """The stored line table: the latest version of every ``row_id``."""
-    return latest_versions(spark.read.parquet(target_dir).drop(BATCH))
+    return latest_versions(spark.read.parquet(target_dir).drop(MONTH))
 
 
 def upsert_order_lines_latest_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the landing history to a line table, one batch for each load day."""
+    """Apply the landing history, all load days at once, to a line table."""
     lines = read_table(spark, data_dir, "order_lines")
     target = new_work_dir(spark, "lines-latest")
-    upsert_batches(lines, target, utc_date("loaded_at"))
+    upsert_batch(lines, target)
     return current_lines(spark, target).select(*lines.columns)
 
 
@@ -86,24 +86,23 @@ def loaded_rows(spark: SparkSession, database: str, table: str) -> DataFrame:
 
 
 def incremental_load_orders_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the landing files in rounds (by the load year of each file's
-    first row), then run the last round again."""
+    """Load the landing files in six rounds, in the order of the load day of each
+    file's first row, then run the last round again."""
     from ledgerline.plans.stages import fresh_database
 
     lines = read_table(spark, data_dir, "order_lines")
     db, location = fresh_database(spark, "incremental")
     create_database(spark, db, location)
-    # Each file's round is the load year of its first row: one partially
-    # aggregated row per file, joined back, so a file holding a large share
-    # of all rows is never gathered into one task.
-    file_rounds = lines.groupBy("source_file").agg(
-        F.year(utc_date(F.min("loaded_at"))).alias("_round")
-    )
-    rounds = lines.join(file_rounds, "source_file").select(*lines.columns, "_round")
-    years = [r._round for r in rounds.select("_round").distinct().orderBy("_round").collect()]
-    for y in years + years[-1:]:
-        available = rounds.where(F.col("_round") <= y).drop("_round")
-        load_new_files(spark, db, "order_extracts", available)
+    # One partially aggregated row per file, joined back, so a file holding a
+    # large share of all rows is never gathered into one task.
+    first_days = materialize(lines.groupBy("source_file").agg(F.unix_date(utc_date(F.min("loaded_at"))).alias("_day")))
+    cuts = first_days.agg(F.percentile_approx("_day", [i / 6 for i in range(1, 6)])).first()[0] or []
+    borders = [None, *sorted(set(cuts)), None]
+    rounds = list(zip(borders, borders[1:]))
+    for after, last in rounds + rounds[-1:]:
+        due = F.lit(True) if after is None else F.col("_day") > after
+        files = first_days.where(due if last is None else due & (F.col("_day") <= last))
+        load_new_files(spark, db, "order_extracts", lines.join(files, "source_file", "left_semi").select(lines.columns))
     return loaded_rows(spark, db, "order_extracts")
 
 

@@ -70,11 +70,11 @@ def test_upsert_keeps_latest_and_reapplying_changes_nothing(spark):
     target = new_work_dir(spark, "upsert-test")
     day1 = spark.createDataFrame([_line(1, 1, "a", "1"), _line(2, 1, "a", "1")], LINE_SCHEMA)
     day2 = spark.createDataFrame([_line(1, 2, "b", "5"), _line(3, 2, "b", "1"), _line(2, 1, "0", "9")], LINE_SCHEMA)
-    loads.upsert_batches(day1, target, F.lit("1"))
-    loads.upsert_batches(day2, target, F.lit("2"))
+    loads.upsert_batch(day1, target)
+    loads.upsert_batch(day2, target)
     first = normalized(loads.current_lines(spark, target).collect())
-    loads.upsert_batches(day2, target, F.lit("2"))
-    loads.upsert_batches(day1, target, F.lit("1"))
+    loads.upsert_batch(day2, target)
+    loads.upsert_batch(day1, target)
     again = normalized(loads.current_lines(spark, target).collect())
     assert first == again
     got = {r.row_id: r.quantity for r in loads.current_lines(spark, target).collect()}

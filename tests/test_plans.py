@@ -51,6 +51,15 @@ def test_first_row_is_limited_before_the_shuffle(spark, sf_small):
     assert min(limits) < first_exchange < max(limits)
 
 
+def test_reports_join_only_the_dimension_they_use(spark, sf_small):
+    by_product = [
+        lines.profit_rollup_year_category_at, lines.category_profit_yoy_at, lines.approx_profit_quantiles_by_category_at,
+    ]
+    for jobs, unused in ((by_product, "customer_rows"), ([lines.profit_by_country_at, lines.segment_profit_share_at], "product_rows")):
+        for job in jobs:
+            assert not any(unused in file for file in job(spark, sf_small).inputFiles())
+
+
 def test_scans_read_only_needed_columns(spark, sf_small):
     plan = plan_text(retail.profit_by_year_category_at(spark, sf_small))
     schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema:")]
