@@ -15,14 +15,14 @@ linked texts form a group.
 
 Texts with equal sets are one candidate.  The texts of a band are not paired
 with each other: each is compared with the first and the last of them, which
-joins a large group of copies by as many pairs as it has texts.  Only texts
-that are still apart from their band's largest group meet the others there, and
-nothing but links comes out of that.
+joins a large group of copies by as many pairs as it has texts.  Where texts of
+a band are still apart then, signature trees rule out what can't be alike.  Each
+text meets its most promising partners of other groups first, and only pairs
+that remain possible and apart after that are compared one by one.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,9 +30,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.shingles import confirmed, joined_by, ordered_pair, set_marks, shingle_sets
+from ledgerline.llm.signature_trees import candidates, signatures
 from ledgerline.llm.tables import landed, slices, stored
-from ledgerline.llm.words import Words, mixed, runs
-from ledgerline.operators.components import connected_components
+from ledgerline.llm.words import mixed
 
 SHINGLE, LIKE = 5, 75
 ROWS, BANDS = 4, 32
@@ -41,21 +42,6 @@ LEAST_ESTIMATE = 0.52
 _FACTORS = mixed(np.arange(1, ROWS * BANDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
-    """The sorted distinct shingle hashes of each text.  A text of fewer words
-    is one shingle as a whole; a text without words, or null, has none."""
-    words = Words(texts, lower=True)
-    n = len(words.hashes)
-    all_runs = runs(words.hashes, np.arange(max(0, n - SHINGLE + 1)), np.arange(SHINGLE, n + 1))
-    sets = []
-    for start, end in zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist()):
-        if end - start >= SHINGLE:
-            sets.append(np.unique(all_runs[start : end - SHINGLE + 1]))
-        else:
-            sets.append(runs(words.hashes[start:end], np.array([0]), np.array([end - start])) if end > start else all_runs[:0])
-    return sets
-
-
 def _sketch(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Band keys and packed low bits of the minima of non-empty sets."""
     shingles, starts = np.concatenate(sets), np.cumsum([0] + [len(s) for s in sets[:-1]])
@@ -69,33 +55,32 @@ def _sketch(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, set_a, set_b, bands, bits) of every text; equal sets
-    have equal ``set_a`` and ``set_b``.  Empty sets have no bands."""
+    """(doc_id, n_shingles, set_a, set_b, bands, bits, signature) of every text;
+    equal sets have equal ``set_a`` and ``set_b``.  Empty sets have no bands."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                sets = shingle_sets(part.column(1))
+                sets = shingle_sets(part.column(1), SHINGLE)
                 full = [i for i, s in enumerate(sets) if len(s)]
                 bands, bits = [None] * len(sets), [None] * len(sets)
                 if full:
                     for i, band, packed in zip(full, *_sketch([sets[i] for i in full])):
                         bands[i], bits[i] = band, packed
-                marks = [np.array([s.sum(dtype=np.uint64), mixed(s).sum(dtype=np.uint64)], np.uint64).view(np.int64) for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column(0),
                         pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array([int(m[0]) for m in marks], pa.int64()),
-                        pa.array([int(m[1]) for m in marks], pa.int64()),
+                        *set_marks(sets),
                         pa.array(bands, pa.list_(pa.int64())),
                         pa.array(bits, pa.list_(pa.int64())),
+                        signatures(sets),
                     ],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "bands", "bits"],
+                    ["doc_id", "n_shingles", "set_a", "set_b", "bands", "bits", "signature"],
                 )
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, bits array<long>"
+        run, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, bits array<long>, signature binary"
     )
 
 
@@ -111,66 +96,6 @@ def estimate(bits: Column, other: Column) -> Column:
     return (agreeing - 0.25) / 0.75  # two unequal minima agree in two bits one time in four
 
 
-def _packed(docs: DataFrame) -> DataFrame:
-    """(doc_id, text) with compressed texts (null: empty).  All texts are
-    shuffled to meet their candidates, and that takes a third less room this way."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                packed = [zlib.compress((text.as_py() or "").encode(), 1) for text in part.column(1)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(packed, pa.binary())], ["doc_id", "text"])
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, text binary")
-
-
-def confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The (a, b) of ``pairs`` whose texts' full shingle sets are alike."""
-    texts = _packed(docs)
-    both = pairs.join(texts.withColumnsRenamed({"doc_id": "b", "text": "text_b"}), "b").join(
-        texts.withColumnsRenamed({"doc_id": "a", "text": "text_a"}), "a"
-    )
-
-    def set_of(packed: pa.Scalar) -> np.ndarray:
-        return shingle_sets(pa.array([zlib.decompress(packed.as_py()).decode()], pa.string()))[0]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, ours = None, None  # rows come sorted by `a`, which many pairs share
-        for batch in batches:
-            keep = []
-            for a, text_a, text_b in zip(*(batch.column(i) for i in (0, 2, 3))):
-                if a.as_py() != last:
-                    last, ours = a.as_py(), set_of(text_a)
-                theirs = set_of(text_b)
-                common = len(np.intersect1d(ours, theirs, assume_unique=True))
-                keep.append(100 * common >= LIKE * (len(ours) + len(theirs) - common))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
-
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
-
-
-def full_sets(docs: DataFrame) -> DataFrame:
-    """(doc_id, shingles): the whole shingle set of every text."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                sets = [s.view(np.int64) for s in shingle_sets(part.column(1))]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, shingles array<long>")
-
-
-def _pair(one: Column, other: Column) -> list[Column]:
-    return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
-
-
-def _joined(links: DataFrame) -> DataFrame:
-    """(doc_id, component): the smallest doc_id that links lead to."""
-    ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("doc_id"), F.col("a").alias("key")), F.struct(F.col("b").alias("doc_id"), F.col("a").alias("key")))).alias("end"))
-    return connected_components(ends.select("end.*"), node="doc_id", key="key")
-
-
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``docs``.
 
@@ -180,54 +105,34 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """
     known = stored(sketches(docs), "sketches")
     sets = known.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first"))
-    first = stored(sets.join(known.select(F.col("doc_id").alias("first"), "bands", "bits"), "first"), "sets")
-    bits = first.select(F.col("first").alias("doc_id"), "bits")
-    members = first.select(F.col("first").alias("doc_id"), F.explode("bands").alias("band"))
+    attached = known.select(F.col("doc_id").alias("first"), "n_shingles", "bands", "bits", "signature")
+    first = stored(sets.join(attached, "first").withColumnRenamed("first", "doc_id"), "sets")
+    bits = first.select("doc_id", "bits")
+    members = first.select("doc_id", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     members = stored(members.join(shared, "band"), "bands")
 
     hubs = members.select("doc_id", F.explode(F.array("low", "high")).alias("hub")).where("doc_id <> hub")
-    pairs = hubs.select(*_pair(F.col("doc_id"), F.col("hub"))).distinct()
-
-    def with_bits(frame: DataFrame, name: str) -> DataFrame:
-        return frame.join(bits.withColumnsRenamed({"doc_id": name, "bits": f"bits_{name}"}), name)
-
-    likely = estimate(F.col("bits_a"), F.col("bits_b")) >= LEAST_ESTIMATE
-    links = stored(confirmed(docs, with_bits(with_bits(pairs, "a"), "b").where(likely).select("a", "b")), "links")
-    groups = _joined(links)
-
-    # Texts that are apart from the largest group of a band may still be like
-    # one of its texts other than the first and the last.
-    placed = members.select("doc_id", "band").join(groups, "doc_id", "left").select(
-        "doc_id", "band", F.coalesce("component", "doc_id").alias("component")
-    )
-    largest = (
-        placed.groupBy("band", "component").agg(F.count("*").alias("texts"))
-        .groupBy("band").agg(F.max_by("component", F.struct("texts", "component")).alias("largest"), F.sum("texts").alias("texts"), F.count("*").alias("groups"))
-        .where("groups > 1 and texts > 2")
-    )
-    split = stored(placed.join(largest.select("band", "largest"), "band").join(bits, "doc_id"), "apart")
-    sides = [split.select(*[F.col(c).alias(f"{c}_{x}") for c in ("band", "doc_id", "component", "largest", "bits")]) for x in "ab"]
-    sides[0] = sides[0].where("component_a <> largest_a")
-    met = (
-        (F.col("band_a") == F.col("band_b"))
-        & (F.col("component_a") != F.col("component_b"))
-        & ((F.col("component_b") == F.col("largest_b")) | (F.col("doc_id_a") < F.col("doc_id_b")))
-    )
-    # Only texts with a likely partner need their full sets.  These meet on them
-    # at once, so nothing but links comes out of the join.
-    near = [
-        stored(side.join(other, met & likely, "left_semi"), "likely") for side, other in (sides, reversed(sides))
-    ]
-    wanted = near[0].select(F.col("doc_id_a").alias("doc_id")).union(near[1].select("doc_id_b")).distinct()
-    full = stored(full_sets(docs.join(wanted, "doc_id", "left_semi")), "full-sets")
-    whole = [side.join(full.toDF(f"doc_id_{x}", f"shingles_{x}"), f"doc_id_{x}") for side, x in zip(near, "ab")]
-    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    alike = 100 * common >= LIKE * (F.size("shingles_a") + F.size("shingles_b") - common)
-    more = whole[0].join(whole[1], met & F.when(likely, alike).otherwise(False)).select(*_pair(F.col("doc_id_a"), F.col("doc_id_b")))
-    more = stored(more.distinct(), "more-links")
-    if not more.isEmpty():
-        groups = _joined(links.unionByName(more))
+    pairs = hubs.select(*ordered_pair(F.col("doc_id"), F.col("hub"))).distinct()
+
+    def likely(pairs: DataFrame) -> DataFrame:
+        """The (a, b) whose estimate doesn't rule them out."""
+        for end in "ab":
+            pairs = pairs.join(bits.toDF(end, f"bits_{end}"), end)
+        return stored(pairs.where(estimate(F.col("bits_a"), F.col("bits_b")) >= LEAST_ESTIMATE).select("a", "b"), "likely")
+
+    links = stored(confirmed(docs, likely(pairs), SHINGLE, LIKE), "links")
+    groups = joined_by(links)
+    for best in (True, False):
+        placed = members.select("doc_id", "band").join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        split = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+        described = first.select("doc_id", F.col("n_shingles").alias("size"), "signature")
+        apart = stored(placed.join(split.select("band"), "band").join(described, "doc_id"), "apart")
+        more = likely(candidates(apart, LIKE, best))
+        if more.isEmpty():
+            break
+        links = links.unionByName(stored(confirmed(docs, more, SHINGLE, LIKE), "more-links"))
+        groups = joined_by(links)
 
     grouped = sets.join(groups.withColumnRenamed("doc_id", "first"), "first", "left")
     component = F.coalesce("component", "first", "doc_id")
