@@ -6,12 +6,12 @@ all windows with that anchor.  Equal text has equal anchors wherever it stands,
 so an index from anchor to blocks finds every block that can share a window,
 and no document has to be held against all others.
 
-A document is factored against the index from left to right: blocks that an
-earlier document also holds follow one another in a factor, which ends where
-the next block has no equal.  Around such a boundary a shorter repeat may still
-lie, so blocks whose anchor leads to a different block are compared window by
-window.  Every factor and every repeated window there is at least ``WINDOW``
-words long and becomes a duplicate span.
+Blocks are looked up in the index by their content.  Where a factor may end, a
+shorter repeat can still lie, so blocks whose anchor leads to a different block
+are compared window by window.  Each document is then parsed from left to right:
+matched blocks and windows that follow one another join into the longest factor,
+which ends where the next word belongs to none.  Every factor is at least
+``WINDOW`` words long and is removed as a duplicate span.
 
 The result is exact, up to collisions of 64-bit hashes: a word is removed if it
 lies in a window that also stands in a document with a smaller doc_id.
@@ -117,6 +117,20 @@ def duplicate_spans(docs: DataFrame) -> DataFrame:
     return factors.unionByName(repeated)
 
 
+def parse(matches: list[dict]) -> Iterator[tuple[int, int]]:
+    """The factors of a document, from left to right: the first word of each and
+    the one after its last.  ``matches`` (start, size) come in order."""
+    start = end = -1
+    for match in matches:
+        if match["start"] > end:
+            if end > 0:
+                yield start, end
+            start = match["start"]
+        end = max(end, match["start"] + match["size"])
+    if end > 0:
+        yield start, end
+
+
 def remove_repeats(docs: DataFrame, keep_text: bool = False) -> DataFrame:
     """Remove repeated passages: (doc_id, n_words, n_removed, kept_sha256), and
     the kept words as ``text`` with ``keep_text``.
@@ -134,10 +148,9 @@ def remove_repeats(docs: DataFrame, keep_text: bool = False) -> DataFrame:
     def cut(doc_id: int, text: str | None, spans: list[dict] | None) -> tuple:
         words = (text or "").encode().split()  # bytes are split at ASCII white space only
         kept, at = [], 0
-        for span in spans or ():
-            if span["start"] > at:
-                kept += words[at : span["start"]]
-            at = max(at, span["start"] + span["size"])
+        for start, end in parse(spans or []):
+            kept += words[at:start]
+            at = end
         kept = b" ".join(kept + words[at:]) if spans else b" ".join(words)
         left = kept.count(b" ") + 1 if kept else 0
         row = doc_id, len(words), len(words) - left, hashlib.sha256(kept).hexdigest()
