@@ -10,6 +10,9 @@ Nothing outside this package imports it.
 * ``bpe``        -- byte-level BPE encoding and decoding.
 * ``syncmers``   -- position-aware document fingerprints.
 * ``minhash``    -- near-duplicate groups.
+* ``ngram_join`` -- documents whose three-word runs are nearly the same.
+* ``collocations`` -- phrases whose words stand together more than by chance.
+* ``quantizing`` -- short codes for vectors, with learned codebooks.
 * ``topk``       -- exact nearest vectors by inner product.
 * ``credentials``-- secrets in text, confirmed by their structure.
 * ``toxicity``   -- abusive clauses, scored by a pattern grammar.
