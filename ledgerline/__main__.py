@@ -1,7 +1,8 @@
 """Command line: ``python -m ledgerline`` (or ``spark-submit`` with this
-module) runs a full refresh, or any ready-made job over landed tables.
+module) runs a full or daily refresh, or any ready-made job over landed tables.
 
     python -m ledgerline --master local[8] full-refresh --database retail --input /data/inbox
+    python -m ledgerline daily-refresh --database retail --input /data/inbox
     python -m ledgerline job customer_rfm --data /data/landed --output /data/out/rfm
     python -m ledgerline list
 """
@@ -18,11 +19,18 @@ from ledgerline.plans import (
     entities,
     feeds,
     fields,
+    forecasts,
     learning,
     lines,
     loads,
+    matching,
+    order_documents,
+    people,
     publishing,
     quality,
+    reach,
+    refresh,
+    repairs,
     retail,
     retention,
     stages,
@@ -31,6 +39,7 @@ from ledgerline.streaming import landing, messages
 
 _MODULES = (
     retail, fields, lines, quality, changes, retention, stages, publishing, feeds, loads, entities, learning, messages, landing,
+    forecasts, matching, order_documents, people, reach, repairs,
 )
 
 
@@ -48,10 +57,11 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="ledgerline")
     parser.add_argument("--master", default=None, help="Spark master, when not given by spark-submit")
     sub = parser.add_subparsers(dest="command", required=True)
-    full = sub.add_parser("full-refresh", help="rebuild the 14 tables from one input folder")
-    full.add_argument("--database", required=True)
-    full.add_argument("--input", required=True)
-    full.add_argument("--location", default=None)
+    for name, what in (("full-refresh", "rebuild the 14 tables from one input folder"), ("daily-refresh", "bring them up to date from its new order files")):
+        run = sub.add_parser(name, help=what)
+        run.add_argument("--database", required=True)
+        run.add_argument("--input", required=True)
+        run.add_argument("--location", default=None)
     job = sub.add_parser("job", help="run a ready-made job and write its result as Parquet")
     job.add_argument("name")
     job.add_argument("--data", required=True, help="folder of landed Parquet tables")
@@ -66,7 +76,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.master:
         builder = builder.master(args.master)
     spark = builder.getOrCreate()
-    if args.command == "full-refresh":
+    if args.command == "daily-refresh":
+        refresh.daily_refresh(spark, args.input, args.database, args.location)
+    elif args.command == "full-refresh":
         stages.full_refresh(spark, args.input, args.database, args.location).show(truncate=False)
     else:
         jobs = ready_made_jobs()

@@ -7,6 +7,12 @@
 * :mod:`feeds`    -- the nested batch feed and the order message payloads.
 * :mod:`loads`    -- incremental and upsert loading into stored tables.
 * :mod:`stages`   -- the extract, curate and publish stages and a full run.
+* :mod:`refresh`  -- the same tables brought up to date from new files.
+* :mod:`repairs`  -- known faults of rejected order lines.
 * :mod:`learning` -- customer segmentation, segment prediction and the margin
   model (Spark MLlib).
+* :mod:`forecasts`, :mod:`levels` -- expected orders, and lasting changes of profit.
+* :mod:`people`, :mod:`matching`, :mod:`reach` -- reports that count people, names
+  alike in two sources, and distinct customers at every level.
+* :mod:`order_documents` -- whole order documents, for fields added later.
 """
