@@ -19,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import stored
-
 BITS = 1024
 #: Children of a node, pairs of nodes opened together, sets in a tree, rows in a task's group.
-FAN, OPENED, TREE_SETS, GROUP_ROWS = 16, 1024, 4096, 50_000
+FAN, OPENED, TREE_SETS, GROUP_ROWS = 16, 128, 4096, 50_000
+#: Pairs of which the most promising are picked together.
+PICKED = 1 << 17
 
 
 def signatures(sets: list[np.ndarray]) -> pa.Array:
@@ -145,7 +145,7 @@ def candidates(members: DataFrame, like: int, best: bool = False) -> DataFrame:
             offsets, pairs = (start, start if other is None else cut), []
             for pair in walk(one, other, like):
                 pairs.append(pair)
-                if best and sum(len(i) for i, _ in pairs) > 1 << 20:
+                if best and sum(len(i) for i, _ in pairs) > PICKED:
                     pairs = [_best((one, other or one), pairs)]
             if pairs:
                 i, j = _best((one, other or one), pairs) if best else (np.concatenate(x) for x in zip(*pairs))

@@ -151,7 +151,7 @@ class Grammar:
             stems = [word, *(word[:n] for n in STEM_LETTERS if len(word) > n)]
             weight = max((self.stems[stem] for stem in stems if stem in self.stems), default=0.0)
             symbol = "insult" if weight else ""
-        if len(self.known) > 300_000:
+        if len(self.known) > 100_000:
             self.known.clear()
         self.known[word] = symbol, weight
         return symbol, weight
