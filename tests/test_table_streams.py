@@ -33,3 +33,8 @@ def tables(spark):
 def test_enriched_lines_of_a_folder(spark, tables):
     rows = messages.stream_enrich_order_messages_at(spark, tables).collect()
     assert sorted((r.order_id, r.customer_name, r.category) for r in rows) == [("A", "Ann", "Office"), ("B", "Ann", "Office")]
+
+
+def test_hourly_counts_of_a_folder(spark, tables):
+    (hour,) = messages.stream_hourly_message_counts_at(spark, tables).collect()
+    assert (hour.message_count, hour.corrupt_count, hour.distinct_orders) == (2, 0, 2)
