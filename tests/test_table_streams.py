@@ -38,3 +38,8 @@ def test_enriched_lines_of_a_folder(spark, tables):
 def test_hourly_counts_of_a_folder(spark, tables):
     (hour,) = messages.stream_hourly_message_counts_at(spark, tables).collect()
     assert (hour.message_count, hour.corrupt_count, hour.distinct_orders) == (2, 0, 2)
+
+
+def test_ingested_lines_of_a_folder(spark, tables):
+    rows = messages.stream_ingest_order_messages_at(spark, tables).collect()
+    assert sorted((r.message_id, r.order_id, r.row_id) for r in rows) == [(1, "A", 1), (2, "B", 1)]
