@@ -43,3 +43,8 @@ def test_hourly_counts_of_a_folder(spark, tables):
 def test_ingested_lines_of_a_folder(spark, tables):
     rows = messages.stream_ingest_order_messages_at(spark, tables).collect()
     assert sorted((r.message_id, r.order_id, r.row_id) for r in rows) == [(1, "A", 1), (2, "B", 1)]
+
+
+def test_order_state_of_a_folder(spark, tables):
+    rows = messages.stream_order_state_at(spark, tables).collect()
+    assert sorted((r.order_id, r.status, r.line_count) for r in rows) == [("A", "new", 1), ("B", "new", 1)]
