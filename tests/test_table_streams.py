@@ -48,3 +48,8 @@ def test_ingested_lines_of_a_folder(spark, tables):
 def test_order_state_of_a_folder(spark, tables):
     rows = messages.stream_order_state_at(spark, tables).collect()
     assert sorted((r.order_id, r.status, r.line_count) for r in rows) == [("A", "new", 1), ("B", "new", 1)]
+
+
+def test_profit_by_load_day_of_a_folder(spark, tables):
+    (day,) = landing.stream_profit_by_load_day_at(spark, tables).collect()
+    assert (day.line_count, str(day.total_profit), day.late_lines) == (2, "4.00", 0)
