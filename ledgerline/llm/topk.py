@@ -20,7 +20,11 @@ from pyspark.sql import functions as F
 from ledgerline.llm.quantizing import floored_vectors
 from ledgerline.llm.tables import landed, stored
 
-QUERY_BLOCK, SHARD = 1024, 4096
+#: Rows of a block of queries and of candidates.  Every block of queries meets
+#: every block of candidates, so large blocks mean few copies.
+QUERY_BLOCK, SHARD = 8192, 16384
+#: Queries that are scored together, which bounds a task's memory.
+STEP = 256
 #: Tiles whose lists meet in one merge.
 FAN_IN = 64
 
@@ -41,12 +45,13 @@ def _blocks(vectors: DataFrame, count: int) -> DataFrame:
         values = np.zeros((len(group), width), "<i8")  # a shorter vector is filled up with zeros
         for row, vector in zip(values, group["vector"]):
             row[: len(vector)] = vector
+        size = next((t for t in ("<i2", "<i4") if (values == values.astype(t)).all()), "<i8")
         return pd.DataFrame(
             {
                 "block": group["block"].iloc[:1].to_numpy(),
                 "ids": [group["vec_id"].to_numpy("<i8").tobytes()],
                 "width": [width],
-                "values": [values.tobytes()],
+                "values": [values.astype(size).tobytes()],  # in as few bytes as they need
             }
         )
 
@@ -59,7 +64,8 @@ def _blocks(vectors: DataFrame, count: int) -> DataFrame:
 
 def _matrix(ids: bytes, width: int, values: bytes) -> tuple[np.ndarray, np.ndarray]:
     ids = np.frombuffer(ids, "<i8")
-    return ids, np.frombuffer(values, "<i8").reshape(len(ids), width)
+    size = len(values) // (len(ids) * width) if width else 8
+    return ids, np.frombuffer(values, f"<i{size}").astype(np.int64).reshape(len(ids), width)
 
 
 def _products(queries: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -69,25 +75,28 @@ def _products(queries: np.ndarray, others: np.ndarray) -> np.ndarray:
     width = min(queries.shape[1], others.shape[1])
     a, b = queries[:, :width], others[:, :width]
     largest = float(np.abs(a).max(initial=0)) * float(np.abs(b).max(initial=0)) * width
-    if largest < 2.0**53:
-        return (a.astype(float) @ b.astype(float).T).astype(np.int64)
+    for kind, exact in ((np.float32, 2.0**24), (np.float64, 2.0**53)):
+        if largest < exact:
+            return (a.astype(kind) @ b.astype(kind).T).astype(np.int64)
     if largest < 2.0**62:
         return a @ b.T
     return np.clip(a.astype(object) @ b.astype(object).T, -(2**63) + 1, 2**63 - 1).astype(np.int64)
 
 
 def _best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, others: np.ndarray, k: int) -> pa.RecordBatch:
-    """Each query's best ``k`` candidates of one tile."""
+    """Each query's best ``k`` candidates of one tile, whose ids ascend."""
     scores = _products(queries, others)
     lowest = np.iinfo(np.int64).min
     scores[query_ids[:, None] == ids[None, :]] = lowest  # a query's own row
-    picked = []
-    for row in scores:
-        # All candidates that tie with the k-th, in the order of their ids.
-        chosen = np.flatnonzero(row >= np.partition(row, -k)[-k]) if len(row) > k else np.arange(len(row))
-        chosen = chosen[np.argsort(-row[chosen], kind="stable")][:k]
-        picked.append(chosen[row[chosen] != lowest])
-    at, columns = np.repeat(np.arange(len(picked)), [len(x) for x in picked]), np.concatenate(picked)
+    # The k-th greatest of the maxima of many runs of candidates: at least k scores reach it, and few more.
+    least = np.full(len(scores), lowest + 1)
+    if len(ids) > k:
+        tops = np.maximum.reduceat(scores, np.arange(0, len(ids), max(1, len(ids) // (16 * k))), axis=1)
+        least = np.maximum(least, np.partition(tops, -k, axis=1)[:, -k])
+    at, columns = np.nonzero(scores >= least[:, None])
+    order = np.lexsort((columns, -scores[at, columns], at))
+    order = order[np.arange(len(at)) - np.searchsorted(at, at) < k]  # ``at`` ascends before and after sorting
+    at, columns = at[order], columns[order]
     return pa.RecordBatch.from_arrays(
         [pa.array(query_ids[at]), pa.array(ids[columns]), pa.array(scores[at, columns])], ["query_id", "vec_id", "score"]
     )
@@ -106,15 +115,16 @@ def nearest(queries: DataFrame, others: DataFrame, k: int = 5) -> DataFrame:
     tiles = query_blocks.select(
         *[F.col(c).alias(f"query_{c}") for c in ("ids", "width", "values")],
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("block"),
-    ).join(_blocks(others, shards), "block")
+    ).join(_blocks(others, shards).hint("merge"), "block")  # the copies of all queries don't fit the driver
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 tile = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
                 sides = [_matrix(*(tile[side + c] for c in ("ids", "width", "values"))) for side in ("query_", "")]
-                best = _best(*sides[0], *sides[1], k)
-                yield best.append_column("list", pa.array(np.full(best.num_rows, tile["block"])))
+                for at in range(0, len(sides[0][0]), STEP):
+                    best = _best(*[x[at : at + STEP] for x in sides[0]], *sides[1], k)
+                    yield best.append_column("list", pa.array(np.full(best.num_rows, tile["block"])))
 
     lists = tiles.mapInArrow(run, "query_id long, vec_id long, score long, list long")
     order = (F.desc("score"), F.asc("vec_id"))

@@ -221,6 +221,17 @@ def test_nearest_vectors_match_brute_force(spark):
     assert topk.nearest(vectors.limit(0), vectors).count() == 0
 
 
+def test_nearest_sends_no_copies_of_queries_through_the_driver(spark, capsys):
+    rows = [(i, [float(i % 7), float(i % 5)]) for i in range(200)]
+    vectors = topk.scaled_integers(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    found = topk.nearest(vectors.where("vec_id % 50 = 0"), vectors)
+    assert len(found.collect()) == 20
+    capsys.readouterr()
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_lists_merge_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(topk, "SHARD", 10)
     monkeypatch.setattr(topk, "FAN_IN", 3)
