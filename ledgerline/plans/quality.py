@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType
 
 from ledgerline.functions.dates import parse_day_month_year, utc_date
 from ledgerline.functions.numbers import parse_decimal, parse_whole_int
+from ledgerline.operators.duplicates import distinct_rows
 from ledgerline.sources.tables import POSITION_COLUMNS, read_table, read_with_position
 
 RAW_TABLES = ("order_lines", "product_rows", "customer_rows")
@@ -128,12 +129,11 @@ def duplicate_key_report_at(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_line_report(order_lines: DataFrame, late_after_days: int = 30) -> DataFrame:
     """Per UTC load month: distinct lines, dated lines, lines landing more
     than ``late_after_days`` after their order date, and the largest lag."""
-    rows = order_lines.distinct()
     loaded = utc_date("loaded_at")
     lag = F.datediff(loaded, parse_day_month_year("order_date"))
     return (
-        rows.select(
-            F.year(loaded).alias("load_year"), F.month(loaded).alias("load_month"), lag.alias("lag")
+        distinct_rows(
+            order_lines, F.year(loaded).alias("load_year"), F.month(loaded).alias("load_month"), lag.alias("lag")
         )
         .groupBy("load_year", "load_month")
         .agg(
@@ -152,7 +152,8 @@ def late_line_report_at(spark, data_dir):
 def order_line_corrections(order_lines: DataFrame) -> DataFrame:
     """Line ids delivered in two or more different versions: the first and
     latest version's load time, quantity and profit."""
-    rows = order_lines.distinct()
+    columns = ("row_id", "loaded_at", "source_file", "quantity", "profit")
+    rows = distinct_rows(order_lines, *[F.col(c) for c in columns])
     order = F.struct("loaded_at", "source_file")
     version = F.struct("loaded_at", "quantity", "profit")
     per = rows.groupBy("row_id").agg(
