@@ -17,7 +17,7 @@ from ledgerline.session import materialize, new_work_dir
 from ledgerline.sources.catalog import append_table, create_database, read_catalog_table, table_name
 from ledgerline.sources.tables import read_table
 
-MONTH, LOAD = "_month", "_load"
+MONTH, LOAD, ROUND = "_month", "_load", "_round"
 
 
 # ---------------------------------------------------------------- upserts
@@ -72,7 +72,10 @@ def load_new_files(spark: SparkSession, database: str, table: str, rows: DataFra
     files = f"{table}_files"
     if spark.catalog.tableExists(table_name(database, files)):
         loaded = read_catalog_table(spark, database, files)
-        rows = rows.join(loaded, rows["source_file"].eqNullSafe(loaded["source_file"]), "left_anti")
+        given = rows.select("source_file").distinct()
+        again = materialize(given.join(loaded, given["source_file"].eqNullSafe(loaded["source_file"]), "left_semi"))
+        if not again.isEmpty():  # else whole rows need not be shuffled to find out
+            rows = rows.join(again, rows["source_file"].eqNullSafe(again["source_file"]), "left_anti")
     load = uuid.uuid4().hex
     append_table(rows.distinct().withColumn(LOAD, F.lit(load)), database, table)
     written = read_catalog_table(spark, database, table).where(F.col(LOAD) == load)
@@ -82,7 +85,7 @@ def load_new_files(spark: SparkSession, database: str, table: str, rows: DataFra
 def loaded_rows(spark: SparkSession, database: str, table: str) -> DataFrame:
     """The rows of all complete loads."""
     loads = read_catalog_table(spark, database, f"{table}_files").select(LOAD).distinct()
-    return read_catalog_table(spark, database, table).join(loads, LOAD, "left_semi").drop(LOAD)
+    return read_catalog_table(spark, database, table).join(F.broadcast(loads), LOAD, "left_semi").drop(LOAD)  # one row per load
 
 
 def incremental_load_orders_at(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,14 +98,19 @@ def incremental_load_orders_at(spark: SparkSession, data_dir: str) -> DataFrame:
     create_database(spark, db, location)
     # One partially aggregated row per file, joined back, so a file holding a
     # large share of all rows is never gathered into one task.
-    first_days = materialize(lines.groupBy("source_file").agg(F.unix_date(utc_date(F.min("loaded_at"))).alias("_day")))
+    # Stored as Parquet, which tells Spark when the files are few enough to broadcast.
+    found = new_work_dir(spark, "landing-files")
+    lines.groupBy("source_file").agg(F.unix_date(utc_date(F.min("loaded_at"))).alias("_day")).write.parquet(found)
+    first_days = spark.read.parquet(found)
     cuts = first_days.agg(F.percentile_approx("_day", [i / 6 for i in range(1, 6)])).first()[0] or []
-    borders = [None, *sorted(set(cuts)), None]
-    rounds = list(zip(borders, borders[1:]))
-    for after, last in rounds + rounds[-1:]:
-        due = F.lit(True) if after is None else F.col("_day") > after
-        files = first_days.where(due if last is None else due & (F.col("_day") <= last))
-        load_new_files(spark, db, "order_extracts", lines.join(files, "source_file", "left_semi").select(lines.columns))
+    cuts = sorted(set(cuts))
+    # Lines are dealt to their rounds in one pass, so that a round reads its own lines only.
+    due = sum(((F.col("_day") > cut).cast("int") for cut in cuts), F.lit(0))
+    arrivals = new_work_dir(spark, "arrivals")
+    lines.join(first_days.select("source_file", due.alias(ROUND)), "source_file").write.partitionBy(ROUND).parquet(arrivals)
+    for number in [*range(len(cuts) + 1), len(cuts)]:
+        arrived = spark.read.parquet(arrivals).where(F.col(ROUND) == number)
+        load_new_files(spark, db, "order_extracts", arrived.select(lines.columns))
     return loaded_rows(spark, db, "order_extracts")
 
 

@@ -21,3 +21,20 @@ def test_a_large_part_becomes_several_csv_files(spark):
     write_csv(spark.range(0, 250_000, 1, 1), out)
     table = read_csv(spark, out).drop(CORRUPT_RECORD)
     assert len(table.inputFiles()) == 3 and table.distinct().count() == 250_000
+
+
+def test_a_round_reads_only_its_own_lines(spark, monkeypatch, capsys):
+    at = datetime.datetime(2024, 5, 1, tzinfo=datetime.timezone.utc)
+    rows = [(i, at + datetime.timedelta(i // 2), f"f{i // 2}") for i in range(24)]
+    folder, rounds, load = new_work_dir(spark, "landed"), [], loads.load_new_files
+    spark.createDataFrame(rows, "row_id long, loaded_at timestamp, source_file string").write.parquet(f"{folder}/order_lines.parquet")
+
+    def watched(spark, database, table, rows):
+        capsys.readouterr()
+        rows.explain()
+        rounds.append(capsys.readouterr().out)
+        load(spark, database, table, rows)
+
+    monkeypatch.setattr(loads, "load_new_files", watched)
+    assert sorted(r.row_id for r in loads.incremental_load_orders_at(spark, folder).collect()) == list(range(24))
+    assert len(rounds) == 7 and not any("Join" in plan for plan in rounds)
