@@ -10,6 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerline.session import new_work_dir
 from ledgerline.sources import catalog
@@ -173,3 +174,14 @@ def test_readers_see_one_whole_version_during_replacements(spark):
         catalog.forget_versions(spark, db, name, location)
         kept = [spark.table(catalog.table_name(db, catalog.version_name(name, n))).count() for n in range(catalog.VERSIONS)]
         assert sorted(kept) == [0, 0, 3] and catalog.read_catalog_table(spark, db, name).count() == 3
+
+
+def test_numbers_as_text_are_read_once(spark, tmp_path):
+    # Made-up documents: many numbers whose exact text counts.
+    rows = ",".join(f'{{"id": {i}, "price": {i}.50}}' for i in range(3000))
+    (tmp_path / "orders.json").write_text(f"[{rows}]")
+    orders = read_json(spark, str(tmp_path), StructType([StructField(c, StringType()) for c in ("id", "price")]), as_text=True)
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
+    before = statistics.getLong("bytesRead")
+    assert [tuple(r)[:2] for r in orders.collect()] == [(str(i), f"{i}.50") for i in range(3000)]
+    assert statistics.getLong("bytesRead") - before < 10 * len(rows)
