@@ -7,15 +7,52 @@ with the square of a popular key's size.  Labels propagate by alternating
 two partial-aggregated group-bys (min label per key, then per node) until
 nothing changes; each round's labels are checkpointed, so the lineage stays
 one round long and a lost executor recomputes one round at most.
+
+Rounds cost many shuffles, each with files for every partition, however few
+links there are.  Up to ``FEW_LINKS`` links are therefore joined by one task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from ledgerline.session import materialize
 
+#: Links that one task can hold, whatever the number of partitions.
+FEW_LINKS = 200_000
+
+
+def _joined_at_once(links: DataFrame) -> DataFrame:
+    """(node, label) from at most ``FEW_LINKS`` distinct (node, key)."""
+
+    def run(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        above, first, kind = {}, {}, None  # a node's way to the smallest of its group; a key's first node
+
+        def smallest(node):
+            while above[node] != node:
+                above[node] = node = above[above[node]]
+            return node
+
+        for batch in batches:
+            kind = batch.schema.field(0).type
+            for node, key in zip(*(column.to_pylist() for column in batch.columns)):
+                above.setdefault(node, node)
+                if node is not None and key is not None:
+                    low, high = sorted((smallest(node), smallest(first.setdefault(key, node))))
+                    above[high] = low
+        if above:
+            labels = pa.array([smallest(node) for node in above], kind)
+            yield pa.RecordBatch.from_arrays([pa.array(list(above), kind), labels], ["node", "label"])
+
+    kind = links.schema["node"].dataType
+    return links.coalesce(1).mapInArrow(run, StructType([StructField("node", kind), StructField("label", kind)]))
+
 
 def connected_components(edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """(node, component) where component is the smallest node of its group.
@@ -24,6 +61,8 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key")
     be added by the caller as singleton groups.
     """
     links = materialize(edges.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct())
+    if links.count() <= FEW_LINKS:
+        return materialize(_joined_at_once(links)).select(F.col("node").alias(node), F.col("label").alias("component"))
     labels = materialize(links.select("node").distinct().withColumn("label", F.col("node")))
     while True:
         per_key = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
